@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.plans import carrier_profiles as cp
+from segmentry.plans import drilldown as dd
+from segmentry.plans import population as pop
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,4 +25,17 @@ JOBS: dict[str, Job] = {
     "top_apps": cp.top_apps,
     "top_handsets": cp.top_handsets,
     "device_breakdown": cp.device_breakdown,
+    "top_apps_by_category": dd.top_apps_by_category,
+    "top_apps_with_usage": dd.top_apps_with_usage,
+    "top_apps_by_subcategory": dd.top_apps_by_subcategory,
+    "top_handsets_by_price_tier": dd.top_handsets_by_price_tier,
+    "gamer_quarter_genre_app_exports": dd.gamer_quarter_genre_app_exports,
+    "population_size_monthly": pop.population_size_monthly,
+    "reach_by_first_seen_date": pop.reach_by_first_seen_date,
+    "reach_by_first_seen_hour": pop.reach_by_first_seen_hour,
+    "activity_span_histogram": pop.activity_span_histogram,
+    "approx_monthly_category_reach": pop.approx_monthly_category_reach,
+    "demographic_prediction_agreement": pop.demographic_prediction_agreement,
+    "carrier_reach_among_gamers": pop.carrier_reach_among_gamers,
+    "network_type_distribution": pop.network_type_distribution,
 }
