@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.plans import carrier_profiles as cp
 from segmentry.plans import drilldown as dd
+from segmentry.plans import geo
+from segmentry.plans import network as net
 from segmentry.plans import population as pop
+from segmentry.plans import segment_jobs as sj
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,4 +41,32 @@ JOBS: dict[str, Job] = {
     "demographic_prediction_agreement": pop.demographic_prediction_agreement,
     "carrier_reach_among_gamers": pop.carrier_reach_among_gamers,
     "network_type_distribution": pop.network_type_distribution,
+    "connectivity_mix_monthly": net.connectivity_mix_monthly,
+    "daily_carrier_reach": net.daily_carrier_reach,
+    "multi_sim_distribution": net.multi_sim_distribution,
+    "carrier_record_counts": net.carrier_record_counts,
+    "city_connection_profile": net.city_connection_profile,
+    "competitor_reach": net.competitor_reach,
+    "geohash_reach": geo.geohash_reach,
+    "area_reach": geo.area_reach,
+    "geofence_size": geo.geofence_size,
+    "geofence_premium_handsets": geo.geofence_premium_handsets,
+    "area_listed_handsets": geo.area_listed_handsets,
+    "home_thana_targets": geo.home_thana_targets,
+    "carrier_segments_monthly": sj.carrier_segments_monthly,
+    "fourg_carrier_segments": sj.fourg_carrier_segments,
+    "gamer_segment": sj.gamer_segment,
+    "lifestage_segment": sj.lifestage_segment,
+    "age_band_segments": sj.age_band_segments,
+    "persona_segment": sj.persona_segment,
+    "persona_sizes": sj.persona_sizes,
+    "city_visitor_segment": sj.city_visitor_segment,
+    "home_district_segment": sj.home_district_segment,
+    "premium_handset_segment": sj.premium_handset_segment,
+    "listed_handset_segment": sj.listed_handset_segment,
+    "churn_list_segment": sj.churn_list_segment,
+    "other_carrier_segment": sj.other_carrier_segment,
+    "competitor_cellular_segment": sj.competitor_cellular_segment,
+    "segment_intersect": sj.segment_intersect,
+    "segment_minus": sj.segment_minus,
 }

@@ -105,13 +105,18 @@ def price_segment(affluence: DataFrame, min_price: float,
             .select("ifa", "price").distinct())
 
 
+def listed_name(prefixes: Sequence[str], column: str = "device_name") -> Column:
+    """True when ``column`` starts with one of ``prefixes`` (case-sensitive)."""
+    cond = F.lit(False)
+    for p in prefixes:
+        cond = cond | F.coalesce(F.col(column).startswith(p), F.lit(False))
+    return cond
+
+
 def handset_segment(affluence: DataFrame, prefixes: Sequence[str],
                     periods: Sequence[str] | None = None) -> DataFrame:
     """``(ifa, device_name)`` whose handset name starts with a listed prefix."""
-    cond = F.lit(False)
-    for p in prefixes:
-        cond = cond | F.coalesce(F.col("device_name").startswith(p), F.lit(False))
-    return (_periods(_known(affluence), periods).where(cond)
+    return (_periods(_known(affluence), periods).where(listed_name(prefixes))
             .select("ifa", "device_name").distinct())
 
 

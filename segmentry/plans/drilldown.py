@@ -20,7 +20,7 @@ from segmentry.operators.reach import rank_slice, top_by_reach
 from segmentry.operators.segments import app_segment, band_segments
 from segmentry.plans.carrier_profiles import SEG, carrier_members
 from segmentry.plans.defaults import AGE_BANDS, CARRIERS, GAMES
-from segmentry.session import output_dir
+from segmentry.session import output_target
 from segmentry.sources.sinks import write_partitioned
 from segmentry.sources.tables import Tables, month_range
 
@@ -185,14 +185,10 @@ def gamer_quarter_genre_app_exports(spark: SparkSession, root: str,
     counts = profile(gamers.distinct(), used, ["genre"], ["asn"], on=("ifa",))
     ranked = top_by_reach(counts, ["genre"], ["asn"], None)
     result = ranked.select("genre", "asn", "reach", F.col("rank").cast("int"))
-    target = out or _default_target(spark, "gamer_quarter_genre_app_exports")
+    target = out or output_target(spark, "gamer_quarter_genre_app_exports")
     if target is None:
         return result
     write_partitioned(result, target, ["genre"])
     return (spark.read.schema("asn string, reach bigint, rank int, genre string")
             .parquet(target).select("genre", "asn", "reach", "rank"))
 
-
-def _default_target(spark, name):
-    base = output_dir(spark)
-    return None if base is None else f"{base.rstrip('/')}/{name}"

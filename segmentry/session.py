@@ -68,3 +68,9 @@ def output_dir(spark: SparkSession) -> str | None:
     """Folder for saved segments and reports, or None when saving is off."""
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     return value or None
+
+
+def output_target(spark: SparkSession, name: str) -> str | None:
+    """``<output dir>/<name>`` when saving is on for the session, else None."""
+    base = output_dir(spark)
+    return None if base is None else f"{base.rstrip('/')}/{name}"

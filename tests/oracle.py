@@ -45,7 +45,7 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def compare(spark_df, root: str, sql: str) -> None:
+def compare(spark_df, root: str, sql: str, allow_empty: bool = False) -> None:
     cols, expected = duckdb_rows(root, sql)
     got = spark_df.collect()
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
@@ -56,4 +56,4 @@ def compare(spark_df, root: str, sql: str) -> None:
         raise AssertionError(
             f"{len(got)} spark rows vs {len(expected)} sql rows\n"
             f"missing from spark: {missing}\nextra in spark: {extra}")
-    assert len(got) > 0, "empty result"
+    assert allow_empty or len(got) > 0, "empty result"

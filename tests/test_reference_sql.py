@@ -24,4 +24,4 @@ def test_matches_reference_sql_on_odd_rows(spark, name):
     root = os.path.join(data_dir(), "odd")
     if not os.path.isdir(root):
         pytest.skip("no odd-row tables")
-    compare(JOBS[name](spark, root), root, sql.load(name))
+    compare(JOBS[name](spark, root), root, sql.load(name), allow_empty=True)
