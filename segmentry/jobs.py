@@ -6,11 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.plans import campaign
 from segmentry.plans import carrier_profiles as cp
+from segmentry.plans import churn
 from segmentry.plans import drilldown as dd
 from segmentry.plans import geo
 from segmentry.plans import network as net
 from segmentry.plans import population as pop
+from segmentry.plans import scans
 from segmentry.plans import segment_jobs as sj
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -69,4 +72,23 @@ JOBS: dict[str, Job] = {
     "competitor_cellular_segment": sj.competitor_cellular_segment,
     "segment_intersect": sj.segment_intersect,
     "segment_minus": sj.segment_minus,
+    "list_carrier_breakdown": churn.list_carrier_breakdown,
+    "list_carrier_overlap": churn.list_carrier_overlap,
+    "churn_list_city_match": churn.churn_list_city_match,
+    "churn_never_user_targets": churn.churn_never_user_targets,
+    "churn_lapsed_user_targets": churn.churn_lapsed_user_targets,
+    "churn_carrier_history_export": churn.churn_carrier_history_export,
+    "churn_carrier_period_flags": churn.churn_carrier_period_flags,
+    "request_stats": churn.request_stats,
+    "request_bands": churn.request_bands,
+    "campaign_presence": campaign.campaign_presence,
+    "campaign_gain": campaign.campaign_gain,
+    "campaign_profile": campaign.campaign_profile,
+    "activity_month_scan": scans.activity_month_scan,
+    "daily_range_scan": scans.daily_range_scan,
+    "pooled_months_scan": scans.pooled_months_scan,
+    "app_taxonomy": scans.app_taxonomy,
+    "app_usage": scans.app_usage,
+    "connection_records": scans.connection_records,
+    "demographic_attribute": scans.demographic_attribute,
 }
