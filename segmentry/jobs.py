@@ -80,6 +80,8 @@ JOBS: dict[str, Job] = {
     "churn_carrier_history_export": churn.churn_carrier_history_export,
     "churn_carrier_period_flags": churn.churn_carrier_period_flags,
     "request_stats": churn.request_stats,
+    "churn_intersection_funnel": churn.churn_intersection_funnel,
+    "churn_exclusion_funnel": churn.churn_exclusion_funnel,
     "request_bands": churn.request_bands,
     "campaign_presence": campaign.campaign_presence,
     "campaign_gain": campaign.campaign_gain,

@@ -231,3 +231,126 @@ def request_bands(spark: SparkSession, root: str, period: str = "202112",
     joined = per_device.join(targets, "ifa", "left_semi")
     names = [*conds, "other_rows"]
     return joined.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+def _membership(sets: dict[str, DataFrame], counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per device with a boolean column per named id set, and an
+    ``n_<name>`` row count per named counted set, from a single
+    ``unionByName`` and ``groupBy('ifa')``."""
+    counts = counts or {}
+    parts = [df.select("ifa", F.lit(name).alias("set"), F.lit(1).cast("bigint").alias("n"))
+             for name, df in sets.items()]
+    parts += [df.groupBy("ifa").agg(F.count(F.lit(1)).alias("n"))
+              .select("ifa", F.lit(name).alias("set"), "n") for name, df in counts.items()]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    aggs = [F.bool_or(F.col("set") == n).alias(n) for n in sets]
+    aggs += [F.coalesce(F.sum(F.when(F.col("set") == n, F.col("n"))), F.lit(0))
+             .alias(f"n_{n}") for n in counts]
+    aggs += [F.bool_or(F.col("set") == n).alias(n) for n in counts]
+    return tagged.groupBy("ifa").agg(*aggs)
+
+
+def _steps(rows: list[tuple[int, Column]]) -> DataFrame:
+    return F.inline(F.array(*[F.struct(F.lit(i).cast("int").alias("step"),
+                                       c.cast("bigint").alias("devices")) for i, c in rows]))
+
+
+def churn_intersection_funnel(spark: SparkSession, root: str, exclude: str = "Nimbus",
+                              district: str = CITY,
+                              recent: tuple[str, str] = ("202108", "202112"),
+                              earlier: tuple[str, str] = ("202101", "202107")) -> DataFrame:
+    """Devices left at each step of the churn-target funnel.
+
+    1 listed; 2 listed and seen on another carrier in the recent window;
+    3 also resident in ``district`` then; 4 listed, other carrier and
+    resident in the earlier window; 5 the overlap of steps 3 and 4. A
+    carrier is "other" when its name is non-null and does not contain
+    ``exclude``; residence is a home district containing ``district``.
+    """
+    t = Tables(spark, root)
+    w1, w2 = month_range(*recent), month_range(*earlier)
+    other = F.exists("connection", lambda c: c["req_carrier_name"].isNotNull()
+                     & ~c["req_carrier_name"].contains(exclude))
+
+    def other_in(months):
+        return (t.activity.where(F.col("ifa").isNotNull() & F.col("period").isin(months) & other)
+                .select("ifa").distinct())
+
+    def home_in(months):
+        return ops.home_segment(t.home_location, district, "contains", months)
+
+    flags = _membership({"L": ops.list_segment(t.churn_list), "O1": other_in(w1),
+                         "H1": home_in(w1), "O2": other_in(w2), "H2": home_in(w2)})
+    L, O1, H1, O2, H2 = (F.col(c) for c in ("L", "O1", "H1", "O2", "H2"))
+    s3 = L & O1 & H1
+    s4 = L & O2 & H2
+    return flags.agg(
+        F.count_if(L).alias("s1"), F.count_if(L & O1).alias("s2"), F.count_if(s3).alias("s3"),
+        F.count_if(s4).alias("s4"), F.count_if(s3 & s4).alias("s5"),
+    ).select(_steps([(i, F.col(f"s{i}")) for i in range(1, 6)]))
+
+
+EXCLUSION_STEPS = (
+    "other",
+    "other - listed",
+    "other - listed - resident",
+    "other - earlier focal",
+    "other - earlier focal - resident",
+    "other - earlier focal - resident - listed",
+    "earlier focal - other",
+    "listed - (resident - (other - earlier focal))",
+)
+
+
+def churn_exclusion_funnel(spark: SparkSession, root: str, exclude: str = "Nimbus",
+                           district: str = CITY,
+                           list_names: Sequence[str] = (FOCAL_LIST_NAME, *COMPETITOR_LIST_NAMES),
+                           recent: tuple[str, str] = ("202103", "202107"),
+                           history: tuple[str, str] = ("202001", "202101"),
+                           homes: tuple[str, str] = ("202101", "202106")) -> DataFrame:
+    """Listed churners and competitor users narrowed by nested exclusions,
+    with the connection **records** (``n_rows``) and devices left at each
+    step.
+
+    Sets: *other* = distinct (device, carrier) request records of the
+    recent window on carriers whose name does not contain ``exclude``;
+    *earlier focal* = devices with a record containing ``exclude`` in the
+    history window; *resident* = home district containing ``district``;
+    *listed* = churn-list devices under ``list_names``. Step names spell
+    the set algebra; the last step nests the differences. Every step is a
+    boolean condition on one row of membership flags per device.
+    """
+    t = Tables(spark, root)
+    name = F.col("name")
+
+    def records(months):
+        return (t.connections.where(F.col("ifa").isNotNull() & F.col("period").isin(months))
+                .select("ifa", F.explode("req_connection.req_carrier_name").alias("name")))
+
+    other_records = (records(month_range(*recent))
+                     .where(name.isNotNull() & ~name.contains(exclude)).distinct())
+    earlier_focal = (records(month_range(*history)).where(name.contains(exclude))
+                     .select("ifa").distinct())
+    flags = _membership(
+        {"listed": ops.list_segment(t.churn_list, list_names),
+         "resident": ops.home_segment(t.home_location, district, "contains",
+                                      month_range(*homes)),
+         "focal": earlier_focal},
+        counts={"other": other_records})
+    O, L, H, F0 = (F.col(c) for c in ("other", "listed", "resident", "focal"))
+    conds = [O, O & ~L, O & ~L & ~H, O & ~F0, O & ~F0 & ~H, O & ~F0 & ~H & ~L,
+             F0 & ~O, L & (~H | (O & ~F0))]
+    record_steps = 6
+    aggs = []
+    for i, cond in enumerate(conds):
+        cond = F.coalesce(cond, F.lit(False))
+        rows = (F.sum(F.when(cond, F.col("n_other")).otherwise(0)) if i < record_steps
+                else F.count_if(cond))
+        aggs += [rows.cast("bigint").alias(f"r{i}"), F.count_if(cond).alias(f"d{i}")]
+    out = flags.agg(*aggs)
+    structs = [F.struct(F.lit(i + 1).cast("int").alias("step"), F.lit(label).alias("name"),
+                        F.col(f"r{i}").alias("n_rows"), F.col(f"d{i}").alias("devices"))
+               for i, label in enumerate(EXCLUSION_STEPS)]
+    return out.select(F.inline(F.array(*structs)))
