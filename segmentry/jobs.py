@@ -15,6 +15,7 @@ from segmentry.plans import network as net
 from segmentry.plans import population as pop
 from segmentry.plans import scans
 from segmentry.plans import segment_jobs as sj
+from segmentry.streaming import daily_reach
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,6 +47,7 @@ JOBS: dict[str, Job] = {
     "network_type_distribution": pop.network_type_distribution,
     "connectivity_mix_monthly": net.connectivity_mix_monthly,
     "daily_carrier_reach": net.daily_carrier_reach,
+    "daily_carrier_reach_stream": daily_reach.daily_carrier_reach_stream,
     "multi_sim_distribution": net.multi_sim_distribution,
     "carrier_record_counts": net.carrier_record_counts,
     "city_connection_profile": net.city_connection_profile,

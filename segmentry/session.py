@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is reachable by every task.
+        path = _local_scratch()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
@@ -51,6 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+_LOCAL_SCRATCH: list[str] = []
+
+
+def _local_scratch() -> str:
+    if not _LOCAL_SCRATCH:
+        _LOCAL_SCRATCH.append(tempfile.mkdtemp(prefix="segmentry-"))
+    return _LOCAL_SCRATCH[0]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register ``spark.checkpoint.dir`` with the context and return it."""
     path = checkpoint_root(spark)
