@@ -13,6 +13,7 @@ from segmentry.plans import drilldown as dd
 from segmentry.plans import geo
 from segmentry.plans import network as net
 from segmentry.plans import population as pop
+from segmentry.plans import reports
 from segmentry.plans import scans
 from segmentry.plans import segment_jobs as sj
 from segmentry.streaming import daily_reach
@@ -88,6 +89,13 @@ JOBS: dict[str, Job] = {
     "campaign_presence": campaign.campaign_presence,
     "campaign_gain": campaign.campaign_gain,
     "campaign_profile": campaign.campaign_profile,
+    "population_monthly_profile": reports.population_monthly_profile,
+    "gamer_monthly_profile": reports.gamer_monthly_profile,
+    "working_adult_monthly_profile": reports.working_adult_monthly_profile,
+    "carrier_monthly_profile": reports.carrier_monthly_profile,
+    "carrier_4g_profile": reports.carrier_4g_profile,
+    "city_app_interest_profile": reports.city_app_interest_profile,
+    "age_band_app_profile": reports.age_band_app_profile,
     "activity_month_scan": scans.activity_month_scan,
     "daily_range_scan": scans.daily_range_scan,
     "pooled_months_scan": scans.pooled_months_scan,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.columns import present, recode_grade
 from segmentry.operators.enrich import app_records
+from segmentry.operators.reach import rank_within, value_order
 
 DEVICE_KEYS = ("period", "ifa")
 
@@ -93,3 +94,60 @@ def long_values(frames: dict[str, DataFrame], value: str = "value") -> DataFrame
                          F.col(vcol).cast("string").alias(value))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+REPORT_COLUMNS = ("segment", "period", "measure", "grp", "value", "reach", "avg_requests",
+                  "rank")
+
+
+class Measure:
+    """One measure of a profile report.
+
+    ``values`` holds distinct ``(period, ifa, value)`` rows. ``how='left'``
+    reports members without a value under NULL. ``k`` keeps the top ``k``
+    values per segment and period. ``rank_by='value'`` ranks by the value
+    descending instead of by reach (e.g. the longest activity spans).
+    ``within_members`` declares that every device in ``values`` is already
+    a member (the segment is the whole population the values come from),
+    so the join to the members is skipped.
+    """
+
+    def __init__(self, name: str, values: DataFrame, how: str = "inner", k: int | None = None,
+                 rank_by: str = "reach", within_members: bool = False):
+        self.name, self.values, self.how, self.k = name, values, how, k
+        self.rank_by, self.within_members = rank_by, within_members
+
+
+def profile_report(members: DataFrame, measures: Sequence[Measure],
+                   keys: Sequence[str] = ("segment", "period")) -> DataFrame:
+    """Reach of every measure's values in every segment and period, as one
+    long table ``(segment, period, measure, grp, value, reach,
+    avg_requests, rank)``; ``grp`` and ``avg_requests`` are NULL here and
+    used by drill-down parts added with ``report_part``."""
+    parts = []
+    for m in measures:
+        if m.within_members:
+            seg = members.select(*keys).distinct()
+            counts = (m.values.groupBy("period", "value").agg(F.count(F.lit(1)).alias("reach"))
+                      .join(seg, "period"))
+        else:
+            counts = profile(members, m.values, keys, ["value"], how=m.how)
+        order = ([F.col("value").desc_nulls_last()] if m.rank_by == "value"
+                 else [F.col("reach").desc(), *value_order("value")])
+        ranked = rank_within(counts, keys, order, m.k)
+        parts.append(report_part(ranked, m.name))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def report_part(df: DataFrame, measure: str, grp: str | None = None, value: str = "value",
+                avg: str | None = None) -> DataFrame:
+    """Shape a ranked frame into the long report columns."""
+    return df.select(
+        F.col("segment").cast("string"), "period", F.lit(measure).alias("measure"),
+        (F.col(grp) if grp else F.lit(None)).cast("string").alias("grp"),
+        F.col(value).cast("string").alias("value"), F.col("reach").cast("bigint"),
+        (F.col(avg) if avg else F.lit(None)).cast("double").alias("avg_requests"),
+        F.col("rank").cast("int"))

@@ -1,10 +1,5 @@
-"""Drill-down reports: rank categories inside each segment, pick a slice
-of the ranking, then rank apps inside each picked category.
-
-The picked categories stay a DataFrame and are joined back, so the whole
-drill-down is one Spark plan for every carrier and month; nothing is
-collected to the driver between the two rankings.
-"""
+"""Drill-down reports over every carrier's monthly segment, handsets per
+price tier, and the quarter's app ranking per game genre."""
 
 from __future__ import annotations
 
@@ -13,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.functions.columns import present
+from segmentry.operators.drilldown import category_drilldown, genre_drilldown
 from segmentry.operators.enrich import app_records, taxonomy_lookup
-from segmentry.operators.profiles import app_values, profile
-from segmentry.operators.reach import rank_slice, top_by_reach
+from segmentry.operators.profiles import profile
+from segmentry.operators.reach import top_by_reach
 from segmentry.operators.segments import app_segment, band_segments
 from segmentry.plans.carrier_profiles import SEG, carrier_members
 from segmentry.plans.defaults import AGE_BANDS, CARRIERS, GAMES
@@ -25,40 +20,6 @@ from segmentry.sources.sinks import write_partitioned
 from segmentry.sources.tables import Tables, month_range
 
 
-def _chosen_categories(members, values, column, skip, take, name):
-    counts = profile(members, values, SEG, [column])
-    return (rank_slice(counts, SEG, [column], skip, take, name=f"{name}_rank")
-            .select(*SEG, F.col(column).alias(name), f"{name}_rank"))
-
-
-def _category_app_stats(t: Tables, lookup: DataFrame, match_columns: Sequence[str],
-                        chosen: DataFrame, name: str, with_usage: bool) -> DataFrame:
-    """Per (period, ifa, category, asn): app records whose taxonomy name in
-    any of ``match_columns`` equals a chosen category, pre-aggregated per
-    device so that a device with a huge number of records ships one row."""
-    fields = ["bundle", "asn", "brq_count"] if with_usage else ["bundle", "asn"]
-    recs = app_records(t.activity.where(F.col("ifa").isNotNull()), fields, ["period", "ifa"])
-    recs = recs.join(lookup, "bundle").where(present("asn"))
-    matched = recs.select("period", "ifa", "asn", *(["brq_count"] if with_usage else []),
-                          F.explode(F.array_distinct(F.array(*match_columns))).alias(name))
-    wanted = chosen.select("period", name).distinct()
-    matched = matched.join(wanted, ["period", name], "left_semi")
-    if with_usage:
-        return (matched.groupBy("period", "ifa", name, "asn")
-                .agg(F.sum("brq_count").alias("brq_sum"), F.count("brq_count").alias("brq_n")))
-    return matched.select("period", "ifa", name, "asn").distinct()
-
-
-def _drill(t, members, chosen, stats, name, k, with_usage):
-    joined = (members.join(stats, ["period", "ifa"])
-              .join(chosen, [*SEG, name]))
-    aggs = [F.count(F.lit(1)).alias("reach")]
-    if with_usage:
-        aggs.append((F.sum("brq_sum") / F.sum("brq_n")).alias("avg_requests"))
-    counts = joined.groupBy(*SEG, name, f"{name}_rank", "asn").agg(*aggs)
-    return top_by_reach(counts, [*SEG, name], ["asn"], k)
-
-
 def top_apps_by_category(spark: SparkSession, root: str, carriers: Sequence[str] = CARRIERS,
                          skip: int = 1, take: int = 5, k: int = 20) -> DataFrame:
     """For the categories ranked ``skip+1`` to ``skip+take`` in every
@@ -78,16 +39,8 @@ def _apps_by_category(spark, root, carriers, skip, take, k, with_usage):
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage,
                              ["app_l1_name", "app_l2_name"])
-    members = carrier_members(t, carriers)
-    values = app_values(t.activity, lookup.select("bundle", "app_l1_name"), ["app_l1_name"])
-    chosen = _chosen_categories(members, values, "app_l1_name", skip, take, "category")
-    stats = _category_app_stats(t, lookup, ["app_l1_name", "app_l2_name"], chosen,
-                                "category", with_usage)
-    out = _drill(t, members, chosen, stats, "category", k, with_usage)
-    cols = ["carrier", "period", "category", F.col("category_rank").cast("int"), "asn", "reach"]
-    if with_usage:
-        cols.append("avg_requests")
-    return out.select(*cols, F.col("rank").cast("int"))
+    return category_drilldown(t.activity, lookup, carrier_members(t, carriers), SEG,
+                              skip, take, k, with_usage)
 
 
 def top_apps_by_subcategory(spark: SparkSession, root: str, carriers: Sequence[str] = CARRIERS,
@@ -99,15 +52,8 @@ def top_apps_by_subcategory(spark: SparkSession, root: str, carriers: Sequence[s
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage,
                              ["app_l1_name", "app_l2_name"])
-    members = carrier_members(t, carriers)
-    values = app_values(t.activity, lookup, ["app_l2_name"],
-                        where=F.col("app_l1_name") == category)
-    chosen = _chosen_categories(members, values, "app_l2_name", skip, take, "genre")
-    stats = _category_app_stats(t, lookup.select("bundle", "app_l2_name"), ["app_l2_name"],
-                                chosen, "genre", with_usage=False)
-    out = _drill(t, members, chosen, stats, "genre", k, with_usage=False)
-    return out.select("carrier", "period", "genre", F.col("genre_rank").cast("int"), "asn",
-                      "reach", F.col("rank").cast("int"))
+    return genre_drilldown(t.activity, lookup, carrier_members(t, carriers), SEG, category,
+                           skip, take, k)
 
 
 # Handset price tiers: name, lower bound, upper bound (both inclusive; None
