@@ -151,3 +151,36 @@ def report_part(df: DataFrame, measure: str, grp: str | None = None, value: str
         F.col(value).cast("string").alias("value"), F.col("reach").cast("bigint"),
         (F.col(avg) if avg else F.lit(None)).cast("double").alias("avg_requests"),
         F.col("rank").cast("int"))
+
+
+def device_sets(df: DataFrame, value: str, name: str) -> DataFrame:
+    """``(period, ifa, <name>)``: each device's distinct values as an array.
+
+    Use only for values from a bounded domain (a carrier list, a lookup's
+    categories, recoded grades): the set per device is bounded by the
+    domain, and ``collect_set`` combines map-side, so even a device with a
+    huge number of rows ships one small set per map task. NULL is kept as
+    a value (sets hold one-field structs).
+    """
+    return (df.where(F.col("ifa").isNotNull())
+            .groupBy(*DEVICE_KEYS)
+            .agg(F.collect_set(F.struct(F.col(value).alias("v"))).alias(name)))
+
+
+def profile_sets(member_sets: DataFrame, value_sets: DataFrame, segment: str, value: str,
+                 how: str = "inner") -> DataFrame:
+    """Reach per ``(segment, period, value)`` from per-device sets.
+
+    Both inputs come out of an aggregate on ``(period, ifa)``, so Spark
+    joins them without another exchange; each device then contributes one
+    row per (segment, value) pair of its two bounded sets, and those rows
+    are combined map-side before the final count. With ``how='left'``
+    members without values count under a NULL value.
+    """
+    joined = member_sets.join(value_sets, list(DEVICE_KEYS), how)
+    values = F.col("values_") if how == "inner" else F.coalesce(
+        F.col("values_"), F.array(F.struct(F.lit(None).cast("string").alias("v"))))
+    pairs = joined.select(F.explode("segments_").alias("s"), "period",
+                          F.explode(values).alias("x"))
+    return (pairs.select(F.col("s.v").alias(segment), "period", F.col("x.v").alias(value))
+            .groupBy(segment, "period", value).agg(F.count(F.lit(1)).alias("reach")))

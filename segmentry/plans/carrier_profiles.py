@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from segmentry.functions.columns import array_of
 from segmentry.operators.enrich import taxonomy_lookup
 from segmentry.operators.profiles import (app_values, demographic_values,
-                                          device_field_values, grade_values,
-                                          long_values, profile)
+                                          device_field_values, device_sets, grade_values,
+                                          long_values, profile, profile_sets)
 from segmentry.operators.reach import top_by_reach, zero_fill
 from segmentry.operators.segments import carrier_segments
 from segmentry.plans.defaults import CARRIERS, GAMES
@@ -31,6 +31,17 @@ def carrier_members(t: Tables, carriers: Sequence[str] = CARRIERS,
     return carrier_segments(t.activity, carriers, periods=periods)
 
 
+def carrier_sets(t: Tables, carriers: Sequence[str] = CARRIERS) -> DataFrame:
+    """``(period, ifa, segments_)``: each device's carriers of the list."""
+    return device_sets(carrier_members(t, carriers), "carrier", "segments_")
+
+
+def _set_profile(t: Tables, carriers, values: DataFrame, column: str) -> DataFrame:
+    """Reach per (carrier, period, ``column``) for a bounded-domain value."""
+    return profile_sets(carrier_sets(t, carriers), device_sets(values, column, "values_"),
+                        "carrier", column)
+
+
 def segment_size(spark: SparkSession, root: str, carriers: Sequence[str] = CARRIERS) -> DataFrame:
     """Rows, devices and app-active devices of every carrier's monthly segment.
 
@@ -86,7 +97,7 @@ def price_grade_distribution(spark: SparkSession, root: str,
     """Reach by handset price grade (high, mid, low, unknown) in every
     carrier's monthly segment."""
     t = Tables(spark, root)
-    out = profile(carrier_members(t, carriers), grade_values(t.activity), SEG, ["grade"])
+    out = _set_profile(t, carriers, grade_values(t.activity), "grade")
     return out.select("carrier", "period", "grade", "reach")
 
 
@@ -100,7 +111,7 @@ def lifestage_distribution(spark: SparkSession, root: str,
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage, ["lifestage_name"])
     values = app_values(t.activity, lookup, ["lifestage_name"], drop_missing=False)
-    out = profile(carrier_members(t, carriers), values, SEG, ["lifestage_name"])
+    out = _set_profile(t, carriers, values, "lifestage_name")
     return out.select("carrier", "period", "lifestage_name", "reach")
 
 
@@ -132,7 +143,7 @@ def carrier_profile_long(spark: SparkSession, root: str,
                            .alias("attribute"))
     demo = profile(attrs, values, SEG + ("attribute",), ["value"], how="left",
                    on=("period", "ifa", "attribute"))
-    grade = (profile(members, grade_values(t.activity, "value"), SEG, ["value"])
+    grade = (_set_profile(t, carriers, grade_values(t.activity, "value"), "value")
              .select(*SEG, F.lit("grade").alias("attribute"), "value", "reach"))
     out = demo.select(*SEG, "attribute", "value", "reach").unionByName(grade)
     return out
@@ -145,7 +156,7 @@ def top_categories(spark: SparkSession, root: str, carriers: Sequence[str] = CAR
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage, ["app_l1_name"])
     values = app_values(t.activity, lookup, ["app_l1_name"])
-    counts = profile(carrier_members(t, carriers), values, SEG, ["app_l1_name"])
+    counts = _set_profile(t, carriers, values, "app_l1_name")
     out = top_by_reach(counts, SEG, ["app_l1_name"], k)
     return out.select("carrier", "period", "app_l1_name", "reach", F.col("rank").cast("int"))
 
@@ -159,7 +170,7 @@ def top_subcategories(spark: SparkSession, root: str, carriers: Sequence[str] =
                              ["app_l2_name", "app_l1_name"])
     values = app_values(t.activity, lookup, ["app_l2_name"],
                         where=F.col("app_l1_name") == category)
-    counts = profile(carrier_members(t, carriers), values, SEG, ["app_l2_name"])
+    counts = _set_profile(t, carriers, values, "app_l2_name")
     out = top_by_reach(counts, SEG, ["app_l2_name"], k)
     return out.select("carrier", "period", "app_l2_name", "reach", F.col("rank").cast("int"))
 
