@@ -123,23 +123,56 @@ def profile_report(members: DataFrame, measures: Sequence[Measure],
     """Reach of every measure's values in every segment and period, as one
     long table ``(segment, period, measure, grp, value, reach,
     avg_requests, rank)``; ``grp`` and ``avg_requests`` are NULL here and
-    used by drill-down parts added with ``report_part``."""
-    parts = []
+    used by drill-down parts added with ``report_part``.
+
+    All measures share one plan shape: their values are stacked with a
+    ``measure`` column, joined to the members once (once more for the
+    measures that keep members without a value), counted in one aggregate
+    and ranked in one window whose per-measure limit is a column.
+    """
+    def stack(ms):
+        out = None
+        for m in ms:
+            part = m.values.select(*DEVICE_KEYS, F.lit(m.name).alias("measure"),
+                                   F.col("value").cast("string").alias("value"))
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    group_keys = [*keys, "measure", "value"]
+    counts = []
+    inner = [m for m in measures if m.how == "inner" and not m.within_members]
+    left = [m for m in measures if m.how == "left" and not m.within_members]
+    inside = [m for m in measures if m.within_members]
+    if inner:
+        counts.append(profile(members, stack(inner), [*keys, "measure"], ["value"]))
+    if left:
+        tagged = members.select(*keys, "ifa", F.explode(F.array(*[F.lit(m.name) for m in left]))
+                                .alias("measure"))
+        counts.append(profile(tagged, stack(left), [*keys, "measure"], ["value"], how="left",
+                              on=(*DEVICE_KEYS, "measure")))
+    if inside:
+        seg = members.select(*keys).distinct()
+        counts.append(stack(inside).groupBy("period", "measure", "value")
+                      .agg(F.count(F.lit(1)).alias("reach")).join(seg, "period"))
+    out = counts[0].select(*group_keys, "reach")
+    for c in counts[1:]:
+        out = out.unionByName(c.select(*group_keys, "reach"))
+
+    by_value = [m.name for m in measures if m.rank_by == "value"]
+    numeric = F.col("value").cast("double")
+    first = (F.when(F.col("measure").isin(by_value), -numeric) if by_value
+             else F.lit(None).cast("double"))
+    order = [first.asc_nulls_last(), F.col("reach").desc(), *value_order("value")]
+    limit = F.lit(None).cast("int")
     for m in measures:
-        if m.within_members:
-            seg = members.select(*keys).distinct()
-            counts = (m.values.groupBy("period", "value").agg(F.count(F.lit(1)).alias("reach"))
-                      .join(seg, "period"))
-        else:
-            counts = profile(members, m.values, keys, ["value"], how=m.how)
-        order = ([F.col("value").desc_nulls_last()] if m.rank_by == "value"
-                 else [F.col("reach").desc(), *value_order("value")])
-        ranked = rank_within(counts, keys, order, m.k)
-        parts.append(report_part(ranked, m.name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if m.k is not None:
+            limit = F.when(F.col("measure") == m.name, F.lit(m.k)).otherwise(limit)
+    ranked = rank_within(out, [*keys, "measure"], order)
+    ranked = ranked.where(limit.isNull() | (F.col("rank") <= limit))
+    return ranked.select(*keys, "measure", F.lit(None).cast("string").alias("grp"), "value",
+                         F.col("reach").cast("bigint"),
+                         F.lit(None).cast("double").alias("avg_requests"),
+                         F.col("rank").cast("int"))
 
 
 def report_part(df: DataFrame, measure: str, grp: str | None = None, value: str = "value",
