@@ -7,6 +7,12 @@ collected to the driver between the two rankings.
 
 ``members`` are distinct ``(*keys, ifa)`` rows where ``keys`` end with
 ``period``; ``lookup`` maps ``bundle`` to taxonomy names.
+
+The picked slice is broadcast: it holds at most ``take`` rows per segment
+and period, whatever the number of devices or records, so its size is
+bounded by the segment list and the months covered. Joining app records
+to it by shuffle would instead send every record of a popular category
+to one task.
 """
 
 from __future__ import annotations
@@ -42,7 +48,7 @@ def category_app_stats(activity: DataFrame, lookup: DataFrame, match_columns: Se
     recs = recs.join(lookup, "bundle").where(present("asn"))
     matched = recs.select("period", "ifa", "asn", *(["brq_count"] if with_usage else []),
                           F.explode(F.array_distinct(F.array(*match_columns))).alias(name))
-    wanted = chosen.select("period", name).distinct()
+    wanted = F.broadcast(chosen.select("period", name).distinct())
     matched = matched.join(wanted, ["period", name], "left_semi")
     if with_usage:
         return (matched.groupBy("period", "ifa", name, "asn")
@@ -53,7 +59,7 @@ def category_app_stats(activity: DataFrame, lookup: DataFrame, match_columns: Se
 def drill_apps(members: DataFrame, chosen: DataFrame, stats: DataFrame, keys: Sequence[str],
                name: str, k: int | None, with_usage: bool) -> DataFrame:
     """Apps by reach (and mean requests) inside each chosen category."""
-    joined = members.join(stats, ["period", "ifa"]).join(chosen, [*keys, name])
+    joined = members.join(stats, ["period", "ifa"]).join(F.broadcast(chosen), [*keys, name])
     aggs = [F.count(F.lit(1)).alias("reach")]
     if with_usage:
         aggs.append((F.sum("brq_sum") / F.sum("brq_n")).alias("avg_requests"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from segmentry.operators.drilldown import category_drilldown, genre_drilldown
 from segmentry.operators.enrich import app_records, taxonomy_lookup
 from segmentry.operators.profiles import profile
-from segmentry.operators.reach import top_by_reach
+from segmentry.operators.reach import bounded_broadcast, top_by_reach
 from segmentry.operators.segments import app_segment, band_segments
 from segmentry.plans.carrier_profiles import SEG, carrier_members
 from segmentry.plans.defaults import AGE_BANDS, CARRIERS, GAMES
@@ -126,7 +126,7 @@ def gamer_quarter_genre_app_exports(spark: SparkSession, root: str,
                                         & F.col("period").isin(months)),
                        ["bundle", "asn"], ["ifa"])
     used = (recs.join(lookup.select("bundle", F.col("app_l2_name").alias("genre")), "bundle")
-            .join(genres, "genre", "left_semi")
+            .join(bounded_broadcast(genres), "genre", "left_semi")
             .select("genre", "asn", "ifa").distinct())
     counts = profile(gamers.distinct(), used, ["genre"], ["asn"], on=("ifa",))
     ranked = top_by_reach(counts, ["genre"], ["asn"], None)

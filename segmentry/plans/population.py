@@ -91,7 +91,8 @@ def approx_monthly_category_reach(spark: SparkSession, root: str, rsd: float = 0
             .select("period", "app_l1_name", "ifa"))
     keys = ["period", "app_l1_name"]
     sketch = used.groupBy(*keys).agg(F.approx_count_distinct("ifa", rsd).alias("estimate"))
-    small = sketch.where(F.col("estimate") < exact_below).select(*keys)
+    # At most one row per month and catalog category: safe to broadcast.
+    small = F.broadcast(sketch.where(F.col("estimate") < exact_below).select(*keys))
     exact = (used.join(small, keys, "left_semi").groupBy(*keys)
              .agg(F.count_distinct("ifa").alias("exact")))
     return (sketch.join(exact, keys, "left")
