@@ -89,6 +89,8 @@ JOBS: dict[str, Job] = {
     "campaign_presence": campaign.campaign_presence,
     "campaign_gain": campaign.campaign_gain,
     "campaign_profile": campaign.campaign_profile,
+    "campaign_app_profile": campaign.campaign_app_profile,
+    "churn_target_profile": reports.churn_target_profile,
     "population_monthly_profile": reports.population_monthly_profile,
     "gamer_monthly_profile": reports.gamer_monthly_profile,
     "working_adult_monthly_profile": reports.working_adult_monthly_profile,

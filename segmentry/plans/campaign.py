@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmentry.operators import segments as ops
 from segmentry.operators.enrich import taxonomy_lookup
 from segmentry.operators.profiles import app_values, profile
-from segmentry.operators.reach import zero_fill
+from segmentry.operators.reach import top_by_reach, zero_fill
 from segmentry.plans.defaults import FOCAL
 from segmentry.sources.tables import Tables
 
@@ -55,6 +55,16 @@ def gained_members(t: Tables, focal: str, before: str, after: str) -> DataFrame:
             .select("district", "ifa"))
 
 
+def member_groups(t: Tables, focal: str, before: str, after: str) -> DataFrame:
+    """``(district, member_group, ifa, period)``: each list's members
+    (``list``) and its gained members (``gained``), dated ``before``."""
+    members = _lists(t).where(F.col("ifa").isNotNull()).distinct()
+    return (members.select("district", F.lit("list").alias("member_group"), "ifa")
+            .unionByName(gained_members(t, focal, before, after)
+                         .select("district", F.lit("gained").alias("member_group"), "ifa"))
+            .withColumn("period", F.lit(before)))
+
+
 def campaign_gain(spark: SparkSession, root: str, focal: str = FOCAL,
                   before: str = "202101", after: str = "202102") -> DataFrame:
     """List members on the focal carrier in the later month but not in the
@@ -68,13 +78,24 @@ def campaign_profile(spark: SparkSession, root: str, focal: str = FOCAL,
     """Life-stage reach of each campaign list (``list``) and of its gained
     members (``gained``), from the earlier month's app records."""
     t = Tables(spark, root)
-    members = _lists(t).where(F.col("ifa").isNotNull()).distinct()
-    groups = (members.select("district", F.lit("list").alias("member_group"), "ifa")
-              .unionByName(gained_members(t, focal, before, after)
-                           .select("district", F.lit("gained").alias("member_group"), "ifa"))
-              .withColumn("period", F.lit(before)))
+    groups = member_groups(t, focal, before, after)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage, ["lifestage_name"])
     values = app_values(t.activity.where(F.col("period") == before), lookup,
                         ["lifestage_name"], drop_missing=False)
     out = profile(groups, values, ["district", "member_group"], ["lifestage_name"])
     return out.select("district", "member_group", "lifestage_name", "reach")
+
+
+def campaign_app_profile(spark: SparkSession, root: str, focal: str = FOCAL,
+                         before: str = "202101", after: str = "202102",
+                         k: int = 20) -> DataFrame:
+    """The ``k`` apps with the largest reach in each campaign list
+    (``list``) and among its gained members (``gained``), from the earlier
+    month's app records; apps grouped by display name, missing names
+    dropped."""
+    t = Tables(spark, root)
+    groups = member_groups(t, focal, before, after)
+    values = app_values(t.activity.where(F.col("period") == before), None, ["asn"])
+    counts = profile(groups, values, ["district", "member_group"], ["asn"])
+    ranked = top_by_reach(counts, ["district", "member_group"], ["asn"], k)
+    return ranked.select("district", "member_group", "asn", "reach", F.col("rank").cast("int"))

@@ -26,6 +26,7 @@ from segmentry.operators.enrich import app_records, taxonomy_lookup
 from segmentry.operators.profiles import (Measure, app_values, demographic_values,
                                           grade_values, profile, profile_report, report_part)
 from segmentry.operators.reach import top_by_reach
+from segmentry.plans import churn
 from segmentry.plans.defaults import (AGE_BANDS, CARRIERS, CELLULAR, CITY, FOCAL, GAMES,
                                       NO_CARRIER, SECOND_CITY, WORKING_ADULTS)
 from segmentry.plans.drilldown import PRICE_TIERS, price_tiers
@@ -306,3 +307,35 @@ def age_band_app_profile(spark: SparkSession, root: str, bands: Sequence[str] =
     tiers = top_by_reach(tiers, [*KEYS, "tier"], ["device_name"], 10)
     return report.unionByName(report_part(tiers, "tier_handsets", grp="tier",
                                           value="device_name"))
+
+
+def churn_target_profile(spark: SparkSession, root: str, period: str = "202112",
+                         focal: str = FOCAL) -> DataFrame:
+    """Profile of the two churn target lists in one month: competitors'
+    churners that truly never used the focal carrier (``never_user``) and
+    the focal carrier's churners whose use lapsed (``lapsed``), by age,
+    gender, life stage, network code and top app categories."""
+    t = Tables(spark, root)
+    never = (churn.churn_never_user_targets(spark, root, focal=focal).where("strict")
+             .select(F.lit("never_user").alias("segment"), "ifa"))
+    lapsed = (churn.churn_lapsed_user_targets(spark, root, focal=focal).where("lapsed")
+              .select(F.lit("lapsed").alias("segment"), "ifa"))
+    members = materialise(spark, never.unionByName(lapsed).distinct()
+                          .withColumn("period", F.lit(period)).select(*KEYS, "ifa"),
+                          "churn_target_segment", ("segment",))
+    act = t.activity.where(F.col("period") == period)
+    lifestage = app_values(act, _lookup(t, "lifestage_name"), ["lifestage_name"],
+                           drop_missing=False).withColumnRenamed("lifestage_name", "value")
+    codes = (act.where(F.col("ifa").isNotNull())
+             .select("period", "ifa", F.explode("connection.req_con_type").alias("value"))
+             .distinct())
+    measures = [
+        _size(members),
+        Measure("gender", demographic_values(t.demographics, "gender", "value"), how="left"),
+        Measure("age", demographic_values(t.demographics, "age", "value"), how="left"),
+        Measure("lifestage", lifestage),
+        Measure("network_code", codes, how="left"),
+        Measure("category", app_values(act, _lookup(t, "app_l1_name"), ["app_l1_name"])
+                .withColumnRenamed("app_l1_name", "value"), k=10),
+    ]
+    return profile_report(members, measures)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from segmentry.plans import carrier_profiles, network, population, reports, segment_jobs
+from segmentry.plans import carrier_profiles, churn, network, population, reports, segment_jobs
 from tests.oracle import duckdb_rows, normalise
 
 
@@ -70,3 +70,12 @@ def test_age_band_profile_sizes(spark, sf001):
     assert normalise(got) == normalise(want)
     tiers = report.where(F.col("measure") == "tier_handsets")
     assert tiers.select("grp").distinct().count() == 4
+
+
+def test_churn_target_profile_sizes_equal_target_lists(spark, sf001):
+    report = reports.churn_target_profile(spark, sf001)
+    got = dict((r.segment, r.reach) for r in _block(report, "reach", ["segment", "reach"]))
+    never = churn.churn_never_user_targets(spark, sf001).where("strict")
+    lapsed = churn.churn_lapsed_user_targets(spark, sf001).where("lapsed")
+    assert got.get("never_user", 0) == never.select("ifa").distinct().count()
+    assert got.get("lapsed", 0) == lapsed.select("ifa").distinct().count()
