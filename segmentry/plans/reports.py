@@ -6,9 +6,9 @@ reach, avg_requests, rank``: one block of rows per measure, segment and
 month. ``grp`` names the category or price tier a drill-down row belongs
 to; ``avg_requests`` is filled only by drill-downs with usage.
 
-The segment is materialised once (saved when an output folder is
-configured, otherwise checkpointed to the session's checkpoint folder),
-which cuts its lineage so that the many measures read the stored segment
+The segment is materialised once as Parquet (under the output folder when
+one is configured, otherwise under the shared checkpoint folder), which
+cuts its lineage so that the many measures read the stored segment
 instead of recomputing it.
 """
 
@@ -31,7 +31,7 @@ from segmentry.plans.defaults import (AGE_BANDS, CARRIERS, CELLULAR, CITY, FOCAL
                                       NO_CARRIER, SECOND_CITY, WORKING_ADULTS)
 from segmentry.plans.drilldown import PRICE_TIERS, price_tiers
 from segmentry.plans.network import LISTED_NETWORK_CODES, WIFI_CODE
-from segmentry.session import ensure_checkpoint_dir, output_target
+from segmentry.session import new_work_dir, output_target
 from segmentry.sources.tables import Tables, month_range
 
 KEYS = ("segment", "period")
@@ -39,15 +39,18 @@ KEYS = ("segment", "period")
 
 def materialise(spark: SparkSession, df: DataFrame, name: str,
                 partition_by: Sequence[str] = ("period",)) -> DataFrame:
-    """Save ``df`` under the session's output folder and read it back, or,
-    when saving is off, checkpoint it to the shared checkpoint folder."""
-    target = output_target(spark, name)
-    if target is not None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*partition_by).parquet(target)
-        return spark.read.schema(df.schema).parquet(target).select(*df.columns)
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    """Save ``df`` and read it back, cutting its lineage.
+
+    The segment goes to the session's output folder when one is
+    configured (partitioned by ``partition_by``, replacing only the
+    partitions written), otherwise to a fresh folder under the shared
+    checkpoint root. Either way later stages read columnar Parquet instead
+    of recomputing the segment.
+    """
+    target = output_target(spark, name) or new_work_dir(spark, name)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(target))
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 # ---- measure values: distinct (period, ifa, value) -------------------------

@@ -30,6 +30,11 @@ from segmentry.sources.tables import dataset_path
 
 RESULT_SCHEMA = "period string, carrier string, reach bigint"
 
+# Keeps de-duplication state on local disk with incremental checkpoints,
+# so state larger than executor memory stays workable.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
 
 def carrier_hits(daily: DataFrame, carriers: Sequence[str] = CARRIERS) -> DataFrame:
     """``(period, carrier, hit)``: one row per tracked carrier per input row;
@@ -61,7 +66,11 @@ def start_daily_carrier_reach(spark: SparkSession, source: str, table: str, chec
     ``table`` the result folder rewritten after each batch, and
     ``checkpoint`` the shared folder holding offsets and state. With
     ``available_now`` the query processes what has arrived and stops.
+    When the session names no state store provider, the RocksDB provider
+    is used (the choice is fixed by the first run of a checkpoint).
     """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     stream = spark.readStream.schema(schema_of("daily_activity")).parquet(source)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
