@@ -24,15 +24,24 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.columns import present
 from segmentry.operators.enrich import app_records
-from segmentry.operators.profiles import app_values, profile
+from segmentry.operators.profiles import app_values, device_sets, profile, profile_sets
 from segmentry.operators.reach import rank_slice, top_by_reach
 
 
 def chosen_categories(members: DataFrame, values: DataFrame, keys: Sequence[str], column: str,
                       skip: int, take: int, name: str) -> DataFrame:
     """``(*keys, <name>, <name>_rank)``: positions ``skip+1`` to ``skip+take``
-    of the ranking of ``column`` by reach in each segment."""
-    counts = profile(members, values, keys, [column])
+    of the ranking of ``column`` by reach in each segment.
+
+    Category names come from the catalog, a bounded domain, so with one
+    segment column the members and values are folded into per-device
+    sets and joined without a further exchange.
+    """
+    if len(keys) == 2 and keys[1] == "period":
+        counts = profile_sets(device_sets(members, keys[0], "segments_"),
+                              device_sets(values, column, "values_"), keys[0], column)
+    else:
+        counts = profile(members, values, keys, [column])
     return (rank_slice(counts, keys, [column], skip, take, name=f"{name}_rank")
             .select(*keys, F.col(column).alias(name), f"{name}_rank"))
 
