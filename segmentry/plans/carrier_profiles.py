@@ -102,16 +102,23 @@ def price_grade_distribution(spark: SparkSession, root: str,
 
 
 def lifestage_distribution(spark: SparkSession, root: str,
-                           carriers: Sequence[str] = CARRIERS) -> DataFrame:
+                           carriers: Sequence[str] = CARRIERS,
+                           drop_missing: bool = False) -> DataFrame:
     """Reach by app life stage in every carrier's monthly segment.
 
     A device counts under every life stage it touched; apps the catalog
-    does not know, or without a life stage, count under NULL.
+    does not know, or without a life stage, count under NULL. With
+    ``drop_missing`` NULL and 'null' life stages are dropped and the rows
+    carry a ``rank`` by reach.
     """
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage, ["lifestage_name"])
-    values = app_values(t.activity, lookup, ["lifestage_name"], drop_missing=False)
+    values = app_values(t.activity, lookup, ["lifestage_name"], drop_missing=drop_missing)
     out = _set_profile(t, carriers, values, "lifestage_name")
+    if drop_missing:
+        ranked = top_by_reach(out, SEG, ["lifestage_name"], None)
+        return ranked.select("carrier", "period", "lifestage_name", "reach",
+                             F.col("rank").cast("int"))
     return out.select("carrier", "period", "lifestage_name", "reach")
 
 
