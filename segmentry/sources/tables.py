@@ -29,16 +29,23 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the datasets under one root folder."""
+    """Lazy access to the datasets under one root folder.
+
+    Each dataset is resolved once per instance, so a job that uses a
+    table in several branches lists its files once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_dataset(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_dataset(self.spark, self.root, name)
+        return self._frames[name]
 
 
 def month_range(start: str, end: str) -> list[str]:
