@@ -57,11 +57,15 @@ def segment_size(spark: SparkSession, root: str, carriers: Sequence[str] = CARRI
                                       lambda x: F.array_contains(wanted, x)))
     n_rows = (act.select("period", F.explode(names).alias("carrier"))
               .groupBy(*SEG).agg(F.count(F.lit(1)).alias("n_rows")))
-    active = (act.where(F.col("ifa").isNotNull())
-              .groupBy("period", "ifa")
-              .agg(F.bool_or(F.size(F.coalesce(F.col("app"), F.array())) > 0).alias("active")))
-    members = carrier_members(t, carriers)
-    sizes = (members.join(active, ["period", "ifa"])
+    # One aggregate per device: its carriers (bounded by the list) and
+    # whether any of its rows has an app record.
+    per_device = (act.where(F.col("ifa").isNotNull())
+                  .select("period", "ifa", F.explode_outer(names).alias("carrier"),
+                          (F.size(F.coalesce(F.col("app"), F.array())) > 0).alias("has_app"))
+                  .groupBy("period", "ifa")
+                  .agg(F.collect_set("carrier").alias("carriers"),
+                       F.bool_or("has_app").alias("active")))
+    sizes = (per_device.select(F.explode("carriers").alias("carrier"), "period", "active")
              .groupBy(*SEG)
              .agg(F.count(F.lit(1)).alias("reach"), F.count_if("active").alias("active_reach")))
     frame = act.select("period").distinct().select(
