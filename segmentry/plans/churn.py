@@ -281,14 +281,18 @@ def churn_intersection_funnel(spark: SparkSession, root: str, exclude: str = "Ni
     def home_in(months):
         return ops.home_segment(t.home_location, district, "contains", months)
 
-    flags = _membership({"L": ops.list_segment(t.churn_list), "O1": other_in(w1),
-                         "H1": home_in(w1), "O2": other_in(w2), "H2": home_in(w2)})
-    L, O1, H1, O2, H2 = (F.col(c) for c in ("L", "O1", "H1", "O2", "H2"))
-    s3 = L & O1 & H1
-    s4 = L & O2 & H2
+    flags = _membership({"listed": ops.list_segment(t.churn_list),
+                         "other_recent": other_in(w1), "home_recent": home_in(w1),
+                         "other_earlier": other_in(w2), "home_earlier": home_in(w2)})
+    listed, other_recent, home_recent, other_earlier, home_earlier = (
+        F.col(c) for c in ("listed", "other_recent", "home_recent", "other_earlier",
+                           "home_earlier"))
+    recent_targets = listed & other_recent & home_recent
+    earlier_targets = listed & other_earlier & home_earlier
     return flags.agg(
-        F.count_if(L).alias("s1"), F.count_if(L & O1).alias("s2"), F.count_if(s3).alias("s3"),
-        F.count_if(s4).alias("s4"), F.count_if(s3 & s4).alias("s5"),
+        F.count_if(listed).alias("s1"), F.count_if(listed & other_recent).alias("s2"),
+        F.count_if(recent_targets).alias("s3"), F.count_if(earlier_targets).alias("s4"),
+        F.count_if(recent_targets & earlier_targets).alias("s5"),
     ).select(_steps([(i, F.col(f"s{i}")) for i in range(1, 6)]))
 
 
@@ -339,9 +343,11 @@ def churn_exclusion_funnel(spark: SparkSession, root: str, exclude: str = "Nimbu
                                       month_range(*homes)),
          "focal": earlier_focal},
         counts={"other": other_records})
-    O, L, H, F0 = (F.col(c) for c in ("other", "listed", "resident", "focal"))
-    conds = [O, O & ~L, O & ~L & ~H, O & ~F0, O & ~F0 & ~H, O & ~F0 & ~H & ~L,
-             F0 & ~O, L & (~H | (O & ~F0))]
+    other, listed, resident, focal = (F.col(c) for c in ("other", "listed", "resident",
+                                                         "focal"))
+    conds = [other, other & ~listed, other & ~listed & ~resident, other & ~focal,
+             other & ~focal & ~resident, other & ~focal & ~resident & ~listed,
+             focal & ~other, listed & (~resident | (other & ~focal))]
     record_steps = 6
     aggs = []
     for i, cond in enumerate(conds):

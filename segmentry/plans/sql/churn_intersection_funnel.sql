@@ -1,23 +1,23 @@
 -- Devices at each step of the churn-target funnel: listed, other carrier, Alderport resident.
-WITH l AS (SELECT DISTINCT ifa FROM churn_list WHERE ifa IS NOT NULL),
-o1 AS (
+WITH listed AS (SELECT DISTINCT ifa FROM churn_list WHERE ifa IS NOT NULL),
+other_recent AS (
   SELECT DISTINCT a.ifa FROM activity a, unnest(a.connection) AS u(c)
   WHERE a.ifa IS NOT NULL AND a.period BETWEEN '202108' AND '202112'
     AND c.req_carrier_name IS NOT NULL AND NOT contains(c.req_carrier_name, 'Nimbus')
-), o2 AS (
+), other_earlier AS (
   SELECT DISTINCT a.ifa FROM activity a, unnest(a.connection) AS u(c)
   WHERE a.ifa IS NOT NULL AND a.period BETWEEN '202101' AND '202107'
     AND c.req_carrier_name IS NOT NULL AND NOT contains(c.req_carrier_name, 'Nimbus')
-), h1 AS (
+), home_recent AS (
   SELECT DISTINCT ifa FROM home_location WHERE ifa IS NOT NULL
     AND period BETWEEN '202108' AND '202112' AND contains(home_district, 'Alderport')
-), h2 AS (
+), home_earlier AS (
   SELECT DISTINCT ifa FROM home_location WHERE ifa IS NOT NULL
     AND period BETWEEN '202101' AND '202107' AND contains(home_district, 'Alderport')
-), s3 AS (SELECT ifa FROM l INTERSECT SELECT ifa FROM o1 INTERSECT SELECT ifa FROM h1),
-   s4 AS (SELECT ifa FROM l INTERSECT SELECT ifa FROM o2 INTERSECT SELECT ifa FROM h2)
-SELECT 1 AS step, (SELECT count(*) FROM l) AS devices
-UNION ALL SELECT 2, (SELECT count(*) FROM (SELECT ifa FROM l INTERSECT SELECT ifa FROM o1))
-UNION ALL SELECT 3, (SELECT count(*) FROM s3)
-UNION ALL SELECT 4, (SELECT count(*) FROM s4)
-UNION ALL SELECT 5, (SELECT count(*) FROM (SELECT ifa FROM s3 INTERSECT SELECT ifa FROM s4))
+), recent_targets AS (SELECT ifa FROM listed INTERSECT SELECT ifa FROM other_recent INTERSECT SELECT ifa FROM home_recent),
+   earlier_targets AS (SELECT ifa FROM listed INTERSECT SELECT ifa FROM other_earlier INTERSECT SELECT ifa FROM home_earlier)
+SELECT 1 AS step, (SELECT count(*) FROM listed) AS devices
+UNION ALL SELECT 2, (SELECT count(*) FROM (SELECT ifa FROM listed INTERSECT SELECT ifa FROM other_recent))
+UNION ALL SELECT 3, (SELECT count(*) FROM recent_targets)
+UNION ALL SELECT 4, (SELECT count(*) FROM earlier_targets)
+UNION ALL SELECT 5, (SELECT count(*) FROM (SELECT ifa FROM recent_targets INTERSECT SELECT ifa FROM earlier_targets))
