@@ -38,8 +38,9 @@ def chosen_categories(members: DataFrame, values: DataFrame, keys: Sequence[str]
     sets and joined without a further exchange.
     """
     if len(keys) == 2 and keys[1] == "period":
-        counts = profile_sets(device_sets(members, keys[0], "segments_"),
-                              device_sets(values, column, "values_"), keys[0], column)
+        counts = profile_sets(device_sets(members, keys[0], "segments_", keep_null=False),
+                              device_sets(values, column, "values_", keep_null=False),
+                              keys[0], column)
     else:
         counts = profile(members, values, keys, [column])
     return (rank_slice(counts, keys, [column], skip, take, name=f"{name}_rank")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentry.functions.columns import present, recode_grade
 from segmentry.operators.enrich import app_records
@@ -186,18 +187,25 @@ def report_part(df: DataFrame, measure: str, grp: str | None = None, value: str
         F.col("rank").cast("int"))
 
 
-def device_sets(df: DataFrame, value: str, name: str) -> DataFrame:
+def device_sets(df: DataFrame, value: str, name: str, keep_null: bool = True) -> DataFrame:
     """``(period, ifa, <name>)``: each device's distinct values as an array.
 
     Use only for values from a bounded domain (a carrier list, a lookup's
     categories, recoded grades): the set per device is bounded by the
     domain, and ``collect_set`` combines map-side, so even a device with a
-    huge number of rows ships one small set per map task. NULL is kept as
-    a value (sets hold one-field structs).
+    huge number of rows ships one small set per map task. With
+    ``keep_null`` NULL is kept as a value (sets hold one-field structs);
+    otherwise NULL values are left out.
     """
+    item = F.struct(F.col(value).alias("v")) if keep_null else F.col(value)
     return (df.where(F.col("ifa").isNotNull())
             .groupBy(*DEVICE_KEYS)
-            .agg(F.collect_set(F.struct(F.col(value).alias("v"))).alias(name)))
+            .agg(F.collect_set(item).alias(name)))
+
+
+def _item(df: DataFrame, array: str, alias: str) -> Column:
+    element = df.schema[array].dataType.elementType
+    return F.col(f"{alias}.v") if isinstance(element, StructType) else F.col(alias)
 
 
 def profile_sets(member_sets: DataFrame, value_sets: DataFrame, segment: str, value: str,
@@ -210,10 +218,10 @@ def profile_sets(member_sets: DataFrame, value_sets: DataFrame, segment: str, va
     are combined map-side before the final count. With ``how='left'``
     members without values count under a NULL value.
     """
+    seg_item, val_item = _item(member_sets, "segments_", "s"), _item(value_sets, "values_", "x")
     joined = member_sets.join(value_sets, list(DEVICE_KEYS), how)
-    values = F.col("values_") if how == "inner" else F.coalesce(
-        F.col("values_"), F.array(F.struct(F.lit(None).cast("string").alias("v"))))
+    explode = F.explode if how == "inner" else F.explode_outer
     pairs = joined.select(F.explode("segments_").alias("s"), "period",
-                          F.explode(values).alias("x"))
-    return (pairs.select(F.col("s.v").alias(segment), "period", F.col("x.v").alias(value))
+                          explode("values_").alias("x"))
+    return (pairs.select(seg_item.alias(segment), "period", val_item.alias(value))
             .groupBy(segment, "period", value).agg(F.count(F.lit(1)).alias("reach")))

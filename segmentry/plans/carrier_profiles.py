@@ -33,13 +33,14 @@ def carrier_members(t: Tables, carriers: Sequence[str] = CARRIERS,
 
 def carrier_sets(t: Tables, carriers: Sequence[str] = CARRIERS) -> DataFrame:
     """``(period, ifa, segments_)``: each device's carriers of the list."""
-    return device_sets(carrier_members(t, carriers), "carrier", "segments_")
+    return device_sets(carrier_members(t, carriers), "carrier", "segments_", keep_null=False)
 
 
-def _set_profile(t: Tables, carriers, values: DataFrame, column: str) -> DataFrame:
+def _set_profile(t: Tables, carriers, values: DataFrame, column: str,
+                 keep_null: bool = True) -> DataFrame:
     """Reach per (carrier, period, ``column``) for a bounded-domain value."""
-    return profile_sets(carrier_sets(t, carriers), device_sets(values, column, "values_"),
-                        "carrier", column)
+    return profile_sets(carrier_sets(t, carriers),
+                        device_sets(values, column, "values_", keep_null), "carrier", column)
 
 
 def segment_size(spark: SparkSession, root: str, carriers: Sequence[str] = CARRIERS) -> DataFrame:
@@ -101,7 +102,7 @@ def price_grade_distribution(spark: SparkSession, root: str,
     """Reach by handset price grade (high, mid, low, unknown) in every
     carrier's monthly segment."""
     t = Tables(spark, root)
-    out = _set_profile(t, carriers, grade_values(t.activity), "grade")
+    out = _set_profile(t, carriers, grade_values(t.activity), "grade", keep_null=False)
     return out.select("carrier", "period", "grade", "reach")
 
 
@@ -154,7 +155,8 @@ def carrier_profile_long(spark: SparkSession, root: str,
                            .alias("attribute"))
     demo = profile(attrs, values, SEG + ("attribute",), ["value"], how="left",
                    on=("period", "ifa", "attribute"))
-    grade = (_set_profile(t, carriers, grade_values(t.activity, "value"), "value")
+    grade = (_set_profile(t, carriers, grade_values(t.activity, "value"), "value",
+                          keep_null=False)
              .select(*SEG, F.lit("grade").alias("attribute"), "value", "reach"))
     out = demo.select(*SEG, "attribute", "value", "reach").unionByName(grade)
     return out
@@ -167,7 +169,7 @@ def top_categories(spark: SparkSession, root: str, carriers: Sequence[str] = CAR
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage, ["app_l1_name"])
     values = app_values(t.activity, lookup, ["app_l1_name"])
-    counts = _set_profile(t, carriers, values, "app_l1_name")
+    counts = _set_profile(t, carriers, values, "app_l1_name", keep_null=False)
     out = top_by_reach(counts, SEG, ["app_l1_name"], k)
     return out.select("carrier", "period", "app_l1_name", "reach", F.col("rank").cast("int"))
 
@@ -181,7 +183,7 @@ def top_subcategories(spark: SparkSession, root: str, carriers: Sequence[str] =
                              ["app_l2_name", "app_l1_name"])
     values = app_values(t.activity, lookup, ["app_l2_name"],
                         where=F.col("app_l1_name") == category)
-    counts = _set_profile(t, carriers, values, "app_l2_name")
+    counts = _set_profile(t, carriers, values, "app_l2_name", keep_null=False)
     out = top_by_reach(counts, SEG, ["app_l2_name"], k)
     return out.select("carrier", "period", "app_l2_name", "reach", F.col("rank").cast("int"))
 
