@@ -70,7 +70,3 @@ def yes_no(flag: Column) -> Column:
 def array_of(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
-
-def field(array: str, name: str) -> Column:
-    """The values of one field across an array of structs."""
-    return F.col(f"{array}.{name}")

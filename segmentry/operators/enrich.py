@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.reach import bounded_broadcast
@@ -97,9 +97,3 @@ def demographic(demographics: DataFrame, attribute: str, source: str = "predicti
     return (demographics.where(F.col("attribute") == attribute)
             .select("ifa", "period", F.col(source).alias(name)))
 
-
-def distinct_values(df: DataFrame, value: Column, name: str = "value",
-                    keys: Sequence[str] = ("period", "ifa")) -> DataFrame:
-    """Distinct ``(keys, value)`` rows for non-null devices."""
-    return (df.where(F.col("ifa").isNotNull())
-            .select(*keys, value.alias(name)).distinct())

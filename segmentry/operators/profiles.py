@@ -97,10 +97,6 @@ def long_values(frames: dict[str, DataFrame], value: str = "value") -> DataFrame
     return out
 
 
-REPORT_COLUMNS = ("segment", "period", "measure", "grp", "value", "reach", "avg_requests",
-                  "rank")
-
-
 class Measure:
     """One measure of a profile report.
 

@@ -40,18 +40,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> D
     return F.broadcast(df) if small else df
 
 
-def reach_by(df: DataFrame, keys: Sequence[str], name: str = "reach") -> DataFrame:
-    """Exact distinct non-null devices per combination of ``keys``."""
-    return df.groupBy(*keys).agg(F.count_distinct("ifa").alias(name))
 
 
-def attach(members: DataFrame, values: DataFrame, on: Sequence[str] = ("period", "ifa"),
-           how: str = "inner") -> DataFrame:
-    """Join distinct members to distinct values on ``on``.
-
-    ``how='left'`` keeps members without a value under a NULL value.
-    """
-    return members.distinct().join(values.distinct(), list(on), how)
 
 
 def value_order(*cols: str) -> list[Column]:

@@ -4,12 +4,11 @@ both modes of the literal/strict options. Ids and names are made up."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from segmentry.operators import segments as ops
 from segmentry.plans import (campaign, carrier_profiles, churn, drilldown, geo, network,
                              population, scans, segment_jobs)
-from tests.tables import T0, activity_row, app, conn, device, taxonomy, write_root
+from tests.tables import activity_row, app, conn, device, taxonomy, write_root
 
 A = "Nimbus/Tel"
 

@@ -3,10 +3,8 @@ nested reads, pushed filters and broadcast lookups."""
 
 import contextlib
 import io
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from segmentry.jobs import JOBS
 from segmentry.plans import carrier_profiles, population, scans
