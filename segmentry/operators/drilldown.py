@@ -28,18 +28,33 @@ from segmentry.operators.profiles import app_values, device_sets, profile, profi
 from segmentry.operators.reach import rank_slice, top_by_reach
 
 
+def _one_segment(keys: Sequence[str]) -> bool:
+    return len(keys) == 2 and keys[1] == "period"
+
+
+def member_sets(members: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Per-device sets of segment names, when ``keys`` is (segment, period).
+
+    Built once and used by both rankings of a drill-down, so Spark reuses
+    its shuffle instead of computing the members twice.
+    """
+    if not _one_segment(keys):
+        return None
+    return device_sets(members, keys[0], "segments_", keep_null=False)
+
+
 def chosen_categories(members: DataFrame, values: DataFrame, keys: Sequence[str], column: str,
-                      skip: int, take: int, name: str) -> DataFrame:
+                      skip: int, take: int, name: str,
+                      sets: DataFrame | None = None) -> DataFrame:
     """``(*keys, <name>, <name>_rank)``: positions ``skip+1`` to ``skip+take``
     of the ranking of ``column`` by reach in each segment.
 
     Category names come from the catalog, a bounded domain, so with one
-    segment column the members and values are folded into per-device
-    sets and joined without a further exchange.
+    segment column (``sets`` from ``member_sets``) the members and values
+    are folded into per-device sets and joined without a further exchange.
     """
-    if len(keys) == 2 and keys[1] == "period":
-        counts = profile_sets(device_sets(members, keys[0], "segments_", keep_null=False),
-                              device_sets(values, column, "values_", keep_null=False),
+    if sets is not None:
+        counts = profile_sets(sets, device_sets(values, column, "values_", keep_null=False),
                               keys[0], column)
     else:
         counts = profile(members, values, keys, [column])
@@ -67,9 +82,15 @@ def category_app_stats(activity: DataFrame, lookup: DataFrame, match_columns: Se
 
 
 def drill_apps(members: DataFrame, chosen: DataFrame, stats: DataFrame, keys: Sequence[str],
-               name: str, k: int | None, with_usage: bool) -> DataFrame:
+               name: str, k: int | None, with_usage: bool,
+               sets: DataFrame | None = None) -> DataFrame:
     """Apps by reach (and mean requests) inside each chosen category."""
-    joined = members.join(stats, ["period", "ifa"]).join(F.broadcast(chosen), [*keys, name])
+    if sets is not None:
+        joined = (sets.join(stats, ["period", "ifa"])
+                  .withColumn(keys[0], F.explode("segments_")).drop("segments_"))
+    else:
+        joined = members.join(stats, ["period", "ifa"])
+    joined = joined.join(F.broadcast(chosen), [*keys, name])
     aggs = [F.count(F.lit(1)).alias("reach")]
     if with_usage:
         aggs.append((F.sum("brq_sum") / F.sum("brq_n")).alias("avg_requests"))
@@ -86,11 +107,13 @@ def category_drilldown(activity: DataFrame, lookup: DataFrame, members: DataFram
     ``lookup`` must carry ``app_l1_name`` and ``app_l2_name``.
     Output: ``*keys, category, category_rank, asn, reach, [avg_requests], rank``.
     """
+    sets = member_sets(members, keys)
     values = app_values(activity, lookup.select("bundle", "app_l1_name"), ["app_l1_name"])
-    chosen = chosen_categories(members, values, keys, "app_l1_name", skip, take, "category")
+    chosen = chosen_categories(members, values, keys, "app_l1_name", skip, take, "category",
+                               sets)
     stats = category_app_stats(activity, lookup, ["app_l1_name", "app_l2_name"], chosen,
                                "category", with_usage)
-    out = drill_apps(members, chosen, stats, keys, "category", k, with_usage)
+    out = drill_apps(members, chosen, stats, keys, "category", k, with_usage, sets)
     cols: list[str | Column] = [*keys, "category", F.col("category_rank").cast("int"), "asn",
                                 "reach"]
     if with_usage:
@@ -106,9 +129,10 @@ def genre_drilldown(activity: DataFrame, lookup: DataFrame, members: DataFrame,
     Output: ``*keys, genre, genre_rank, asn, reach, rank``."""
     values = app_values(activity, lookup, ["app_l2_name"],
                         where=F.col("app_l1_name") == category)
-    chosen = chosen_categories(members, values, keys, "app_l2_name", skip, take, "genre")
+    sets = member_sets(members, keys)
+    chosen = chosen_categories(members, values, keys, "app_l2_name", skip, take, "genre", sets)
     stats = category_app_stats(activity, lookup.select("bundle", "app_l2_name"),
                                ["app_l2_name"], chosen, "genre", with_usage=False)
-    out = drill_apps(members, chosen, stats, keys, "genre", k, with_usage=False)
+    out = drill_apps(members, chosen, stats, keys, "genre", k, with_usage=False, sets=sets)
     return out.select(*keys, "genre", F.col("genre_rank").cast("int"), "asn", "reach",
                       F.col("rank").cast("int"))
