@@ -221,13 +221,10 @@ def device_breakdown(spark: SparkSession, root: str, carriers: Sequence[str] = C
     """Reach by each handset attribute on its own (OS, manufacturer, model,
     release year), top ``k`` per carrier, month and attribute."""
     t = Tables(spark, root)
-    dev = t.activity.where(F.col("ifa").isNotNull())
-    values = None
-    for a in attributes:
-        part = dev.select("period", "ifa", F.lit(a).alias("attribute"),
-                          F.col(f"device.{a}").alias("value"))
-        values = part if values is None else values.unionByName(part)
-    values = values.distinct()
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"device.{a}").alias("value"))
+                      for a in attributes])
+    values = (t.activity.where(F.col("ifa").isNotNull())
+              .select("period", "ifa", F.inline(pairs)).distinct())
     counts = profile(carrier_members(t, carriers), values, SEG + ("attribute",), ["value"])
     out = top_by_reach(counts, SEG + ("attribute",), ["value"], k)
     return out.select("carrier", "period", "attribute", "value", "reach",
