@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session option naming the folder where jobs that have a "save" step write.
-OUTPUT_DIR_CONF = "segmentry.output.dir"
+OUTPUT_DIR_CONF = "spark.segmentry.output.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
