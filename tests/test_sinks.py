@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from segmentry.plans import churn, drilldown, geo, segment_jobs
+from segmentry.plans import churn, drilldown, geo, reports, segment_jobs
+from segmentry.session import OUTPUT_DIR_CONF
 from segmentry.sources import sinks
 from segmentry.sources.tables import load_segment, read_dataset, scan_days, scan_month
 from tests.oracle import normalise
@@ -124,3 +125,17 @@ def test_saved_segment_reads_back(spark, sf001, scratch_dir):
     back = load_segment(spark, out).select("period", "ifa")
     assert normalise(back.collect()) == normalise(seg.collect())
     assert read_dataset(spark, sf001, "activity").where(F.col("period") == "202101").count() > 0
+
+
+def test_session_output_folder_turns_saving_on(spark, sf001, scratch_dir):
+    spark.conf.set(OUTPUT_DIR_CONF, scratch_dir)
+    try:
+        seg = segment_jobs.fourg_carrier_segments(spark, sf001)
+        report = reports.carrier_4g_profile(spark, sf001)
+        report.count()
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
+    saved = _read_segments(spark, os.path.join(scratch_dir, "fourg_carrier_segments"))
+    assert normalise(saved.collect()) == normalise(seg.collect())
+    kept = spark.read.parquet(os.path.join(scratch_dir, "fourg_segment_monthly"))
+    assert kept.select("ifa").distinct().count() == seg.select("ifa").distinct().count()
