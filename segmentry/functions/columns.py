@@ -40,10 +40,21 @@ def recode_grade(c: str | Column) -> Column:
             .when(c == "3", "low").otherwise("unknown"))
 
 
+def local_seconds(c: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a local (zone-less) timestamp.
+
+    Built from the calendar date and the time of day, so no session time
+    zone (and no daylight-saving change) enters the arithmetic.
+    """
+    c = col_(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def span_hours(first: str | Column, last: str | Column) -> Column:
     """Hours from ``first`` to ``last`` (whole seconds / 3600), rounded half
     away from zero, as a double. NULL when either end is NULL."""
-    seconds = F.timestamp_diff("SECOND", col_(first), col_(last))
+    seconds = local_seconds(last) - local_seconds(first)
     return F.round(seconds.cast("double") / F.lit(3600.0), 0)
 
 
