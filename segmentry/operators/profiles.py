@@ -30,7 +30,7 @@ def _known(df: DataFrame) -> DataFrame:
 
 def app_values(activity: DataFrame, lookup: DataFrame | None, columns: Sequence[str],
                drop_missing: bool = True, where: Column | None = None,
-               extra_keys: Sequence[str] = ()) -> DataFrame:
+               extra_keys: Sequence[str] = (), distinct: bool = True) -> DataFrame:
     """Distinct ``(period, ifa, *columns)`` over devices' app records.
 
     ``lookup`` maps ``bundle`` to taxonomy names; pass ``None`` when the
@@ -46,7 +46,8 @@ def app_values(activity: DataFrame, lookup: DataFrame | None, columns: Sequence[
         recs = recs.where(where)
     if drop_missing:
         recs = recs.where(present(columns[0]))
-    return recs.select(*extra_keys, *DEVICE_KEYS, *columns).distinct()
+    out = recs.select(*extra_keys, *DEVICE_KEYS, *columns)
+    return out.distinct() if distinct else out
 
 
 def device_field_values(activity: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -57,20 +58,19 @@ def device_field_values(activity: DataFrame, fields: Sequence[str]) -> DataFrame
             .distinct())
 
 
-def grade_values(activity: DataFrame, name: str = "grade") -> DataFrame:
+def grade_values(activity: DataFrame, name: str = "grade", distinct: bool = True) -> DataFrame:
     """Distinct ``(period, ifa, grade)`` with the price grade recoded to
     high, mid, low or unknown."""
-    return (_known(activity)
-            .select(*DEVICE_KEYS, recode_grade("device.pricegrade").alias(name))
-            .distinct())
+    out = _known(activity).select(*DEVICE_KEYS, recode_grade("device.pricegrade").alias(name))
+    return out.distinct() if distinct else out
 
 
 def demographic_values(demographics: DataFrame, attribute: str, name: str | None = None,
-                       source: str = "prediction") -> DataFrame:
+                       source: str = "prediction", distinct: bool = True) -> DataFrame:
     """Distinct ``(period, ifa, <name>)`` from one demographic attribute."""
-    return (_known(demographics).where(F.col("attribute") == attribute)
-            .select(*DEVICE_KEYS, F.col(source).alias(name or attribute))
-            .distinct())
+    out = (_known(demographics).where(F.col("attribute") == attribute)
+           .select(*DEVICE_KEYS, F.col(source).alias(name or attribute)))
+    return out.distinct() if distinct else out
 
 
 def profile(members: DataFrame, values: DataFrame, keys: Sequence[str],
@@ -100,7 +100,8 @@ def long_values(frames: dict[str, DataFrame], value: str = "value") -> DataFrame
 class Measure:
     """One measure of a profile report.
 
-    ``values`` holds distinct ``(period, ifa, value)`` rows. ``how='left'``
+    ``values`` holds ``(period, ifa, value)`` rows; repeats are allowed, as
+    the report de-duplicates all measures' values together. ``how='left'``
     reports members without a value under NULL. ``k`` keeps the top ``k``
     values per segment and period. ``rank_by='value'`` ranks by the value
     descending instead of by reach (e.g. the longest activity spans).
@@ -123,7 +124,8 @@ def profile_report(members: DataFrame, measures: Sequence[Measure],
     used by drill-down parts added with ``report_part``.
 
     All measures share one plan shape: their values are stacked with a
-    ``measure`` column, joined to the members once (once more for the
+    ``measure`` column and de-duplicated together in one partially
+    combined aggregate, joined to the members once (once more for the
     measures that keep members without a value), counted in one aggregate
     and ranked in one window whose per-measure limit is a column.
     """
@@ -133,7 +135,7 @@ def profile_report(members: DataFrame, measures: Sequence[Measure],
             part = m.values.select(*DEVICE_KEYS, F.lit(m.name).alias("measure"),
                                    F.col("value").cast("string").alias("value"))
             out = part if out is None else out.unionByName(part)
-        return out
+        return out.distinct()
 
     group_keys = [*keys, "measure", "value"]
     counts = []

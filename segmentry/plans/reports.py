@@ -53,7 +53,7 @@ def materialise(spark: SparkSession, df: DataFrame, name: str,
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-# ---- measure values: distinct (period, ifa, value) -------------------------
+# ---- measure values: (period, ifa, value), de-duplicated by the report ----
 
 def connectivity_values(activity: DataFrame) -> DataFrame:
     conn = F.col("connection")
@@ -67,7 +67,7 @@ def connectivity_values(activity: DataFrame) -> DataFrame:
     names = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n))
                                for n, c in flags]), lambda x: x.isNotNull())
     per_row = (activity.where(F.col("ifa").isNotNull())
-               .select("period", "ifa", F.explode(names).alias("value")).distinct())
+               .select("period", "ifa", F.explode(names).alias("value")))
     both = (per_row.groupBy("period", "ifa")
             .agg(F.bool_or(F.col("value") == "cellular").alias("c"),
                  F.bool_or(F.col("value") == "wifi").alias("w"))
@@ -83,29 +83,27 @@ def carrier_values(activity: DataFrame, carriers: Sequence[str] = CARRIERS) -> D
 def handset_values(activity: DataFrame) -> DataFrame:
     return (activity.where(F.col("ifa").isNotNull())
             .select("period", "ifa", F.concat_ws(" / ", "device.device_name",
-                                                 "device.device_model").alias("value"))
-            .distinct())
+                                                 "device.device_model").alias("value")))
 
 
 def hour_values(activity: DataFrame) -> DataFrame:
     recs = app_records(activity.where(F.col("ifa").isNotNull()), ["first_seen"],
                        ["period", "ifa"])
-    return recs.select("period", "ifa", F.hour("first_seen").alias("value")).distinct()
+    return recs.select("period", "ifa", F.hour("first_seen").alias("value"))
 
 
 def span_values(activity: DataFrame) -> DataFrame:
     recs = app_records(activity.where(F.col("ifa").isNotNull()), ["first_seen", "last_seen"],
                        ["period", "ifa"])
     return (recs.where(F.col("first_seen").isNotNull() & F.col("last_seen").isNotNull())
-            .select("period", "ifa", span_hours("first_seen", "last_seen").alias("value"))
-            .distinct())
+            .select("period", "ifa", span_hours("first_seen", "last_seen").alias("value")))
 
 
 def daily_values(daily: DataFrame) -> DataFrame:
     """Days each device was seen in the daily snapshots, keyed by month."""
     return (daily.where(F.col("ifa").isNotNull())
             .select(F.substring("period", 1, 6).alias("period"), "ifa",
-                    F.col("period").alias("value")).distinct())
+                    F.col("period").alias("value")))
 
 
 def multi_sim_values(connections: DataFrame) -> DataFrame:
@@ -124,6 +122,25 @@ def _lookup(t: Tables, *cols: str) -> DataFrame:
     return taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage, list(cols))
 
 
+def _demo(t: Tables, attribute: str) -> DataFrame:
+    return demographic_values(t.demographics, attribute, "value", distinct=False)
+
+
+def _categories(t: Tables, activity: DataFrame) -> DataFrame:
+    return (app_values(activity, _lookup(t, "app_l1_name"), ["app_l1_name"], distinct=False)
+            .withColumnRenamed("app_l1_name", "value"))
+
+
+def _apps(activity: DataFrame) -> DataFrame:
+    return app_values(activity, None, ["asn"], distinct=False).withColumnRenamed("asn", "value")
+
+
+def _lifestages(t: Tables, activity: DataFrame) -> DataFrame:
+    return (app_values(activity, _lookup(t, "lifestage_name"), ["lifestage_name"],
+                       drop_missing=False, distinct=False)
+            .withColumnRenamed("lifestage_name", "value"))
+
+
 def _drilldown_part(t: Tables, members: DataFrame, with_usage: bool, k: int) -> DataFrame:
     lookup = _lookup(t, "app_l1_name", "app_l2_name")
     apps = category_drilldown(t.activity, lookup, members, KEYS, 1, 5, k, with_usage)
@@ -137,11 +154,10 @@ def _standard_measures(t: Tables, activity: DataFrame, population: bool = False)
         Measure("connectivity", connectivity_values(activity), within_members=inside),
         Measure("carrier", carrier_values(activity), within_members=inside),
         Measure("handset", handset_values(activity), k=20, within_members=inside),
-        Measure("gender", demographic_values(t.demographics, "gender", "value"), how="left"),
-        Measure("age", demographic_values(t.demographics, "age", "value"), how="left"),
-        Measure("category", app_values(activity, _lookup(t, "app_l1_name"), ["app_l1_name"])
-                .withColumnRenamed("app_l1_name", "value"), k=20, within_members=inside),
-        Measure("app", app_values(activity, None, ["asn"]).withColumnRenamed("asn", "value"),
+        Measure("gender", _demo(t, "gender"), how="left"),
+        Measure("age", _demo(t, "age"), how="left"),
+        Measure("category", _categories(t, activity), k=20, within_members=inside),
+        Measure("app", _apps(activity),
                 k=20, within_members=inside),
         Measure("first_seen_hour", hour_values(activity), within_members=inside),
         Measure("daily_reach", daily_values(t.daily_activity)),
@@ -149,7 +165,7 @@ def _standard_measures(t: Tables, activity: DataFrame, population: bool = False)
 
 
 def _size(members: DataFrame, inside: bool = False) -> Measure:
-    values = members.select("period", "ifa", F.lit("all").alias("value")).distinct()
+    values = members.select("period", "ifa", F.lit("all").alias("value"))
     return Measure("reach", values, within_members=inside)
 
 
@@ -166,8 +182,7 @@ def population_monthly_profile(spark: SparkSession, root: str) -> DataFrame:
     members = (act.where(F.col("ifa").isNotNull())
                .select(F.lit("all").alias("segment"), "period", "ifa").distinct())
     members = materialise(spark, members, "population_monthly_profile_segment")
-    lifestage = app_values(act, _lookup(t, "lifestage_name"), ["lifestage_name"],
-                           drop_missing=False).withColumnRenamed("lifestage_name", "value")
+    lifestage = _lifestages(t, act)
     measures = [_size(members), *_standard_measures(t, act, population=True),
                 Measure("lifestage", lifestage, within_members=True)]
     return profile_report(members, measures)
@@ -217,12 +232,11 @@ def carrier_monthly_profile(spark: SparkSession, root: str,
     members = materialise(spark, seg, "carrier_segment_monthly", ("segment", "period"))
     measures = [
         _size(members),
-        Measure("gender", demographic_values(t.demographics, "gender", "value"), how="left"),
-        Measure("age", demographic_values(t.demographics, "age", "value"), how="left"),
-        Measure("price_grade", grade_values(act, "value")),
-        Measure("category", app_values(act, _lookup(t, "app_l1_name"), ["app_l1_name"])
-                .withColumnRenamed("app_l1_name", "value"), k=20),
-        Measure("app", app_values(act, None, ["asn"]).withColumnRenamed("asn", "value"), k=20),
+        Measure("gender", _demo(t, "gender"), how="left"),
+        Measure("age", _demo(t, "age"), how="left"),
+        Measure("price_grade", grade_values(act, "value", distinct=False)),
+        Measure("category", _categories(t, act), k=20),
+        Measure("app", _apps(act), k=20),
         Measure("multi_sim", multi_sim_values(t.connections)),
     ]
     return profile_report(members, measures)
@@ -239,16 +253,14 @@ def carrier_4g_profile(spark: SparkSession, root: str, carriers: Sequence[str] =
                               lambda e: e["req_con_type_desc"] == generation)
     members = materialise(spark, seg.select(F.col("carrier").alias("segment"), "period", "ifa"),
                           "fourg_segment_monthly", ("segment", "period"))
-    lifestage = app_values(act, _lookup(t, "lifestage_name"), ["lifestage_name"],
-                           drop_missing=False).withColumnRenamed("lifestage_name", "value")
+    lifestage = _lifestages(t, act)
     measures = [
         _size(members),
-        Measure("gender", demographic_values(t.demographics, "gender", "value"), how="left"),
-        Measure("age", demographic_values(t.demographics, "age", "value"), how="left"),
-        Measure("price_grade", grade_values(act, "value")),
-        Measure("category", app_values(act, _lookup(t, "app_l1_name"), ["app_l1_name"])
-                .withColumnRenamed("app_l1_name", "value"), k=20),
-        Measure("app", app_values(act, None, ["asn"]).withColumnRenamed("asn", "value"), k=20),
+        Measure("gender", _demo(t, "gender"), how="left"),
+        Measure("age", _demo(t, "age"), how="left"),
+        Measure("price_grade", grade_values(act, "value", distinct=False)),
+        Measure("category", _categories(t, act), k=20),
+        Measure("app", _apps(act), k=20),
         Measure("lifestage", lifestage),
     ]
     return profile_report(members, measures)
@@ -270,8 +282,7 @@ def city_app_interest_profile(spark: SparkSession, root: str,
     members = visits.distinct().join(switchers, ["period", "ifa"], "left_semi")
     members = materialise(spark, members.select("segment", "period", "ifa"),
                           "city_other_carrier_segment", ("segment", "period"))
-    categories = (app_values(act, _lookup(t, "app_l1_name"), ["app_l1_name"])
-                  .withColumnRenamed("app_l1_name", "value"))
+    categories = (_categories(t, act))
     report = profile_report(members, [_size(members), Measure("category", categories, k=20)])
     return report.unionByName(_drilldown_part(t, members, with_usage=False, k=20))
 
@@ -289,11 +300,10 @@ def age_band_app_profile(spark: SparkSession, root: str, bands: Sequence[str] =
                                                   F.lit(period).alias("period"), "ifa"),
                           "age_band_segment", ("segment",))
     affluence = (t.affluence.where((F.col("period") == period) & F.col("ifa").isNotNull())
-                 .select("period", "ifa", F.col("final_affluence").alias("value")).distinct())
+                 .select("period", "ifa", F.col("final_affluence").alias("value")))
     measures = [
         _size(members),
-        Measure("category", app_values(act, _lookup(t, "app_l1_name"), ["app_l1_name"])
-                .withColumnRenamed("app_l1_name", "value"), k=10),
+        Measure("category", _categories(t, act), k=10),
         Measure("carrier", carrier_values(act)),
         Measure("affluence", affluence, how="left"),
     ]
@@ -327,18 +337,15 @@ def churn_target_profile(spark: SparkSession, root: str, period: str = "202112",
                           .withColumn("period", F.lit(period)).select(*KEYS, "ifa"),
                           "churn_target_segment", ("segment",))
     act = t.activity.where(F.col("period") == period)
-    lifestage = app_values(act, _lookup(t, "lifestage_name"), ["lifestage_name"],
-                           drop_missing=False).withColumnRenamed("lifestage_name", "value")
+    lifestage = _lifestages(t, act)
     codes = (act.where(F.col("ifa").isNotNull())
-             .select("period", "ifa", F.explode("connection.req_con_type").alias("value"))
-             .distinct())
+             .select("period", "ifa", F.explode("connection.req_con_type").alias("value")))
     measures = [
         _size(members),
-        Measure("gender", demographic_values(t.demographics, "gender", "value"), how="left"),
-        Measure("age", demographic_values(t.demographics, "age", "value"), how="left"),
+        Measure("gender", _demo(t, "gender"), how="left"),
+        Measure("age", _demo(t, "age"), how="left"),
         Measure("lifestage", lifestage),
         Measure("network_code", codes, how="left"),
-        Measure("category", app_values(act, _lookup(t, "app_l1_name"), ["app_l1_name"])
-                .withColumnRenamed("app_l1_name", "value"), k=10),
+        Measure("category", _categories(t, act), k=10),
     ]
     return profile_report(members, measures)
