@@ -79,15 +79,20 @@ def price_tiers(price, tiers=PRICE_TIERS):
 
 
 def top_handsets_by_price_tier(spark: SparkSession, root: str, period: str = "202112",
-                               bands: Sequence[str] = AGE_BANDS) -> DataFrame:
+                               bands: Sequence[str] = AGE_BANDS,
+                               band_periods: Sequence[str] | None = None) -> DataFrame:
     """Top handset names per predicted age band and price tier.
 
+    Band members are the devices predicted in the band in any of
+    ``band_periods`` (every month by default); their handsets come from
+    the affluence rows of ``period``.
+
     Each band member contributes the handset names of its rows in a tier,
     or NULL when it has none there; NULL competes for a rank. Tier t1 keeps
     10 names, the others 6.
     """
     t = Tables(spark, root)
-    members = band_segments(t.demographics, bands, periods=[period])
+    members = band_segments(t.demographics, bands, periods=band_periods)
     tier_names = F.array(*[F.lit(n) for n, _, _ in PRICE_TIERS])
     member_tiers = members.select("band", "ifa", F.explode(tier_names).alias("tier"))
     handsets = (t.affluence.where((F.col("period") == period) & F.col("ifa").isNotNull())
