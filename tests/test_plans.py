@@ -7,7 +7,7 @@ import io
 import pytest
 
 from segmentry.jobs import JOBS
-from segmentry.plans import carrier_profiles, population, scans
+from segmentry.plans import carrier_profiles, geo, population, scans
 from tests.oracle import duckdb_rows
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
@@ -61,3 +61,10 @@ def test_approximate_category_reach_within_five_percent(spark, sf001):
     assert set(approx) == {(p, c) for p, c, _ in exact}
     for p, c, n in exact:
         assert abs(approx[(p, c)] - n) <= 0.05 * n
+
+
+def test_wide_affluence_table_is_read_narrowly(spark, sf0001):
+    for job in (geo.geohash_reach, geo.geofence_premium_handsets, geo.area_listed_handsets):
+        schemas = [line for line in plan(job(spark, sf0001)).splitlines()
+                   if line.startswith("ReadSchema") and "geohash" in line and "ifa" in line]
+        assert schemas and all("indicators" not in s and "poi_name" not in s for s in schemas)

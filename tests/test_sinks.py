@@ -10,7 +10,9 @@ from pyspark.sql.utils import AnalysisException
 from segmentry.plans import churn, drilldown, geo, reports, segment_jobs
 from segmentry.session import OUTPUT_DIR_CONF
 from segmentry.sources import sinks
-from segmentry.sources.tables import load_segment, read_dataset, scan_days, scan_month
+from segmentry.sources.schemas import DDL
+from segmentry.sources.tables import (load_segment, read_csv, read_dataset, scan_days,
+                                      scan_history, scan_month)
 from tests.oracle import normalise
 
 SEGMENT_SCHEMA = "ifa string, carrier string, period string"
@@ -139,3 +141,14 @@ def test_session_output_folder_turns_saving_on(spark, sf001, scratch_dir):
     assert normalise(saved.collect()) == normalise(seg.collect())
     kept = spark.read.parquet(os.path.join(scratch_dir, "fourg_segment_monthly"))
     assert kept.select("ifa").distinct().count() == seg.select("ifa").distinct().count()
+
+
+def test_csv_lookup_and_segment_round_trip(spark, sf001, scratch_dir):
+    lookup = spark.read.parquet(os.path.join(sf001, "geo_area.parquet"))
+    path = os.path.join(scratch_dir, "geo_area_csv")
+    sinks.write_csv(lookup, path)
+    back = read_csv(spark, path, DDL["geo_area"])
+    assert normalise(back.collect()) == normalise(lookup.collect())
+    history = scan_history(spark, sf001, "home_location", country="QZ")
+    assert history.where(F.col("country") != "QZ").count() == 0
+    assert history.select("period").distinct().count() > 1
