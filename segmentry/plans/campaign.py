@@ -28,13 +28,16 @@ def campaign_presence(spark: SparkSession, root: str, focal: str = FOCAL,
     members that were, or were not, seen on the focal carrier. All four
     rows per list appear; rows without an id count as not seen."""
     t = Tables(spark, root)
-    rows = _lists(t).select("district", "ifa", F.explode(F.array(*[F.lit(p) for p in periods]))
-                            .alias("period"))
+    # Repeated list rows are counted per (list, device) first, so an id
+    # repeated very often reaches the join as one row.
+    per_device = _lists(t).groupBy("district", "ifa").agg(F.count(F.lit(1)).alias("n"))
+    rows = per_device.select("district", "ifa", "n",
+                             F.explode(F.array(*[F.lit(p) for p in periods])).alias("period"))
     focal_users = ops.focal_users(t.activity, focal, periods).withColumn("hit", F.lit(True))
     marked = rows.join(focal_users, ["period", "ifa"], "left").withColumn(
         "seen", F.coalesce("hit", F.lit(False)))
     counts = (marked.groupBy("district", "period", "seen")
-              .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ifa").alias("reach")))
+              .agg(F.sum("n").alias("n_rows"), F.count("ifa").alias("reach")))
     frame = (_lists(t).select("district").distinct()
              .select("district", F.explode(F.array(*[F.lit(p) for p in periods])).alias("period"))
              .select("district", "period", F.explode(F.array(F.lit(True), F.lit(False)))
