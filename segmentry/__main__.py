@@ -17,7 +17,7 @@ from segmentry.jobs import JOBS
 from segmentry.session import OUTPUT_DIR_CONF, build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, stop: bool = True) -> None:
     parser = argparse.ArgumentParser(prog="segmentry")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("root")
@@ -32,7 +32,8 @@ def main(argv: list[str] | None = None) -> None:
         result.show(args.show or 20, truncate=False)
     else:
         result.write.mode("overwrite").parquet(os.path.join(args.out, f"{args.job}.result"))
-    spark.stop()
+    if stop:
+        spark.stop()
 
 
 if __name__ == "__main__":
