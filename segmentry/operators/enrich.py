@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.reach import bounded_broadcast
 
 TAXONOMY_COLUMNS = ("app_l1_name", "app_l2_name", "app_l3_name", "lifestage_name")
 
@@ -41,10 +40,8 @@ def app_taxonomy(master: DataFrame, level: DataFrame, lifestage: DataFrame,
 
 def taxonomy_lookup(master: DataFrame, level: DataFrame, lifestage: DataFrame,
                     columns: Sequence[str]) -> DataFrame:
-    """Bundle -> names, restricted to bundles with a catalog row, marked for
-    broadcast after a size check."""
-    tax = app_taxonomy(master, level, lifestage, columns).where(F.col("bundle").isNotNull())
-    return bounded_broadcast(tax)
+    """Bundle -> names, restricted to bundles with a catalog row."""
+    return app_taxonomy(master, level, lifestage, columns).where(F.col("bundle").isNotNull())
 
 
 def records(df: DataFrame, array: str, fields: Sequence[str],

@@ -17,32 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on rows for a lookup that may be broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 250_000
-
-
-# Outcome of each lookup size check, per session and lookup plan.
-_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check is a ``limit(max_rows + 1).count()`` on the lookup alone,
-    done once per session and lookup plan. Beyond the bound the frame is
-    returned unmarked and Spark plans a shuffled join instead.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
-
-
-
 
 def value_order(*cols: str) -> list[Column]:
     """Ascending order with NULL last, the tie-break of every ranking."""

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from segmentry.operators.drilldown import category_drilldown, genre_drilldown
 from segmentry.operators.enrich import app_records, taxonomy_lookup
 from segmentry.operators.profiles import profile
-from segmentry.operators.reach import bounded_broadcast, top_by_reach
+from segmentry.operators.reach import top_by_reach
 from segmentry.operators.segments import app_segment, band_segments
 from segmentry.plans.carrier_profiles import SEG, carrier_members
 from segmentry.plans.defaults import AGE_BANDS, CARRIERS, GAMES
-from segmentry.session import output_target
-from segmentry.sources.sinks import write_partitioned
+from segmentry.session import new_work_dir, output_target
+from segmentry.sources.sinks import write_parquet, write_partitioned
 from segmentry.sources.tables import Tables, month_range
 
 
@@ -80,11 +80,12 @@ def price_tiers(price, tiers=PRICE_TIERS):
 
 def top_handsets_by_price_tier(spark: SparkSession, root: str, period: str = "202112",
                                bands: Sequence[str] = AGE_BANDS,
-                               band_periods: Sequence[str] | None = None) -> DataFrame:
+                               band_periods: Sequence[str] = tuple(month_range("202106", "202112")),
+                               ) -> DataFrame:
     """Top handset names per predicted age band and price tier.
 
     Band members are the devices predicted in the band in any of
-    ``band_periods`` (every month by default); their handsets come from
+    ``band_periods`` (the half-year up to ``period`` by default); their handsets come from
     the affluence rows of ``period``.
 
     Each band member contributes the handset names of its rows in a tier,
@@ -115,9 +116,8 @@ def gamer_quarter_genre_app_exports(spark: SparkSession, root: str,
     """Apps ranked by reach inside each genre of ``category`` among the
     quarter's gamers, months pooled, with no row limit.
 
-    When an output folder is given (or configured on the session), the
-    ranking is saved with one folder per genre; rewriting replaces only
-    the genres present in the new output.
+    The ranking is saved with one folder per genre; rewriting replaces only
+    the genres present in the new output, and only those are returned.
     """
     t = Tables(spark, root)
     months = month_range(start, end)
@@ -131,15 +131,14 @@ def gamer_quarter_genre_app_exports(spark: SparkSession, root: str,
                                         & F.col("period").isin(months)),
                        ["bundle", "asn"], ["ifa"])
     used = (recs.join(lookup.select("bundle", F.col("app_l2_name").alias("genre")), "bundle")
-            .join(bounded_broadcast(genres), "genre", "left_semi")
+            .join(genres, "genre", "left_semi")
             .select("genre", "asn", "ifa").distinct())
     counts = profile(gamers.distinct(), used, ["genre"], ["asn"], on=("ifa",))
     ranked = top_by_reach(counts, ["genre"], ["asn"], None)
     result = ranked.select("genre", "asn", "reach", F.col("rank").cast("int"))
-    target = out or output_target(spark, "gamer_quarter_genre_app_exports")
-    if target is None:
-        return result
-    write_partitioned(result, target, ["genre"])
-    return (spark.read.schema("asn string, reach bigint, rank int, genre string")
-            .parquet(target).select("genre", "asn", "reach", "rank"))
-
+    # Kept apart first: the target may hold genres of earlier runs.
+    kept = new_work_dir(spark, "genre-apps")
+    write_parquet(result, kept)
+    result = spark.read.schema(result.schema).parquet(kept)
+    write_partitioned(result, out or output_target(spark, "gamer_quarter_genre_app_exports"), ["genre"])
+    return result

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.operators.reach import bounded_broadcast, top_by_reach
+from segmentry.operators.reach import top_by_reach
 from segmentry.operators.segments import list_segment, listed_name
 from segmentry.plans.defaults import CITY, LISTED_HANDSET_PREFIXES, PREMIUM_PRICE
 from segmentry.session import output_target
@@ -42,7 +42,7 @@ def geohash_reach(spark: SparkSession, root: str, period: str = "202112") -> Dat
     """Devices per geofence cell in one month; empty cells report 0."""
     t = Tables(spark, root)
     cells = _cells(t.geo_area)
-    inside = _month(t.affluence, period).join(bounded_broadcast(cells), "geohash", "left_semi")
+    inside = _month(t.affluence, period).join(cells, "geohash", "left_semi")
     counts = inside.groupBy("geohash").agg(F.count_distinct("ifa").alias("reach"))
     return cells.join(counts, "geohash", "left").fillna(0, ["reach"]).select("geohash", "reach")
 
@@ -53,7 +53,7 @@ def area_reach(spark: SparkSession, root: str, period: str = "202112") -> DataFr
     t = Tables(spark, root)
     areas = t.geo_area.where(F.col("area").isNotNull()).select("area").distinct()
     inside = (_month(t.affluence, period).select("geohash", "ifa")
-              .join(bounded_broadcast(_area_cells(t.geo_area)), "geohash"))
+              .join(_area_cells(t.geo_area), "geohash"))
     counts = inside.groupBy("area").agg(F.count_distinct("ifa").alias("reach"))
     return areas.join(counts, "area", "left").fillna(0, ["reach"]).select("area", "reach")
 
@@ -65,7 +65,7 @@ def geofence_size(spark: SparkSession, root: str, period: str = "202112") -> Dat
     cells = _cells(t.geo_area)
     pairs = (_month(t.affluence, period).where(F.col("ifa").isNotNull())
              .select("geohash", "ifa")
-             .join(bounded_broadcast(cells), "geohash", "left_semi")
+             .join(cells, "geohash", "left_semi")
              .distinct())
     empty = (cells.join(pairs.select("geohash"), "geohash", "left_anti")
              .select("geohash", F.lit(None).cast("string").alias("ifa")))
@@ -84,7 +84,7 @@ def geofence_premium_handsets(spark: SparkSession, root: str, period: str = "202
     ranking is also written as one header CSV, rows in rank order.
     """
     t = Tables(spark, root)
-    cells = bounded_broadcast(_cells(t.geo_area))
+    cells = _cells(t.geo_area)
     qualifying = (_month(t.affluence, period)
                   .where(F.col("price") >= F.lit(min_price).cast("float"))
                   .join(cells, "geohash", "left_semi"))
@@ -110,7 +110,7 @@ def area_listed_handsets(spark: SparkSession, root: str, period: str = "202112",
     area_cells = _area_cells(t.geo_area)
     qualifying = (_month(t.affluence, period).where(listed_name(prefixes))
                   .select("geohash", "device_name", "ifa")
-                  .join(bounded_broadcast(area_cells), "geohash"))
+                  .join(area_cells, "geohash"))
     counts = (qualifying.groupBy("area", "device_name")
               .agg(F.count_distinct("ifa").alias("reach")))
     empty = (area_cells.select("area").distinct()

@@ -71,32 +71,21 @@ def activity_span_histogram(spark: SparkSession, root: str, category: str = GAME
     return ranked.select("period", "span_hours", "reach")
 
 
-def approx_monthly_category_reach(spark: SparkSession, root: str, rsd: float = 0.01,
-                                  exact_below: int = 10_000) -> DataFrame:
+def approx_monthly_category_reach(spark: SparkSession, root: str, log_size: int = 16) -> DataFrame:
     """Approximate devices per app category and month, for dashboards.
 
-    Every group gets a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``), merged map-side without an exact distinct shuffle. A sketch
-    is only relatively accurate for large counts: one hash collision in a
-    group of 19 devices is already a 5% error. Groups estimated below
-    ``exact_below`` are therefore counted exactly; that exact pass reads
-    only the rows of those small groups. Above the cut the 1% sketch stays
-    well inside 5%.
+    Every group gets one theta sketch of up to ``2 ** log_size`` hashes, merged
+    map-side without an exact distinct shuffle. A sketch counts exactly until
+    it is full and stays within about 1% after that.
     """
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage, ["app_l1_name"])
     recs = app_records(t.activity.where(F.col("ifa").isNotNull()), ["bundle"],
                        ["period", "ifa"])
-    used = (recs.join(lookup, "bundle").where(present("app_l1_name"))
-            .select("period", "app_l1_name", "ifa"))
-    keys = ["period", "app_l1_name"]
-    sketch = used.groupBy(*keys).agg(F.approx_count_distinct("ifa", rsd).alias("estimate"))
-    # At most one row per month and catalog category: safe to broadcast.
-    small = F.broadcast(sketch.where(F.col("estimate") < exact_below).select(*keys))
-    exact = (used.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("ifa").alias("exact")))
-    return (sketch.join(exact, keys, "left")
-            .select(*keys, F.coalesce("exact", "estimate").cast("double").alias("approx_reach")))
+    return (recs.join(lookup, "bundle").where(present("app_l1_name"))
+            .groupBy("period", "app_l1_name")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("ifa", log_size))
+                 .cast("double").alias("approx_reach")))
 
 
 def demographic_prediction_agreement(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,8 @@ from segmentry.plans.defaults import (AGE_BANDS, CARRIERS, CELLULAR, CITY, FOCAL
                                       NO_CARRIER, SECOND_CITY, WORKING_ADULTS)
 from segmentry.plans.drilldown import PRICE_TIERS, price_tiers
 from segmentry.plans.network import LISTED_NETWORK_CODES, WIFI_CODE
-from segmentry.session import new_work_dir, output_target
+from segmentry.session import new_work_dir, output_dir, output_target
+from segmentry.sources.sinks import write_partitioned
 from segmentry.sources.tables import Tables, month_range
 
 KEYS = ("segment", "period")
@@ -41,16 +42,17 @@ def materialise(spark: SparkSession, df: DataFrame, name: str,
                 partition_by: Sequence[str] = ("period",)) -> DataFrame:
     """Save ``df`` and read it back, cutting its lineage.
 
-    The segment goes to the session's output folder when one is
-    configured (partitioned by ``partition_by``, replacing only the
-    partitions written), otherwise to a fresh folder under the shared
-    checkpoint root. Either way later stages read columnar Parquet instead
-    of recomputing the segment.
+    The segment goes to a fresh folder under the shared checkpoint root, so
+    no earlier run mixes in, and later stages read columnar Parquet instead
+    of recomputing the segment. When the session names an output folder,
+    the segment is saved there as well.
     """
-    target = output_target(spark, name) or new_work_dir(spark, name)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(target))
-    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
+    target = new_work_dir(spark, name)
+    df.write.partitionBy(*partition_by).parquet(target)
+    saved = spark.read.schema(df.schema).parquet(target).select(*df.columns)
+    if output_dir(spark) is not None:
+        write_partitioned(saved, output_target(spark, name), partition_by)
+    return saved
 
 
 # ---- measure values: (period, ifa, value), de-duplicated by the report ----

@@ -1,8 +1,8 @@
 """Jobs that build and save device segments for later reports.
 
-Each job returns its segment. When an output folder is passed as ``out``
-(or configured on the session, see ``segmentry.session``) it also saves
-the segment there in the layout later jobs read back.
+Each job returns its segment and saves it in the layout later jobs read
+back: to ``out``, else to the output folder of the session, else to a fresh
+folder in the shared checkpoint folder (see ``segmentry.session``).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from segmentry.plans.defaults import (ADULT_18_49, AGE_BANDS, CARRIERS, CITY, FO
                                       LISTED_HANDSET_PREFIXES, NO_CARRIER, PREMIUM_PRICE,
                                       SECOND_CITY, WORKING_ADULTS)
 from segmentry.session import output_target
-from segmentry.sources.sinks import write_parquet, write_partitioned
+from segmentry.sources.sinks import KEEP_SPACES, write_parquet, write_partitioned
 from segmentry.sources.tables import Tables, month_range
 
 
@@ -42,7 +42,8 @@ def carrier_segments_monthly(spark: SparkSession, root: str,
         "carrier", "period", "ifa")
     target = _target(spark, out, "carrier_segments_monthly")
     if target is not None:
-        write_partitioned(seg, target, ["carrier", "period"])
+        write_partitioned(seg, target, ["carrier", "period"],
+                          whole=periods is None and set(CARRIERS) <= set(carriers))
     return seg
 
 
@@ -58,7 +59,7 @@ def fourg_carrier_segments(spark: SparkSession, root: str,
     seg = seg.select("carrier", "period", "ifa")
     target = _target(spark, out, "fourg_carrier_segments")
     if target is not None:
-        write_partitioned(seg, target, ["carrier", "period"])
+        write_partitioned(seg, target, ["carrier", "period"], whole=set(CARRIERS) <= set(carriers))
     return seg
 
 
@@ -88,7 +89,7 @@ def lifestage_segment(spark: SparkSession, root: str, stage: str = WORKING_ADULT
     seg = ops.app_segment(t.activity, lookup, "lifestage_name", stage)
     target = _target(spark, out, "lifestage_segment")
     if target is not None:
-        seg.write.mode("overwrite").partitionBy("period").csv(target, header=True)
+        seg.write.mode("overwrite").options(**KEEP_SPACES).partitionBy("period").csv(target, header=True)
     return seg
 
 
@@ -102,7 +103,7 @@ def age_band_segments(spark: SparkSession, root: str, bands: Sequence[str] = AGE
     seg = ops.band_segments(t.demographics, bands, periods=month_range(start, end))
     target = _target(spark, out, "age_band_segments")
     if target is not None:
-        write_partitioned(seg, target, ["band"])
+        write_partitioned(seg, target, ["band"], whole=set(AGE_BANDS) <= set(bands))
     return seg
 
 

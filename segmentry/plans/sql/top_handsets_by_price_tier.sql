@@ -1,7 +1,7 @@
--- Top handset names per predicted age band (any month) and overlapping price tier of December 2021.
+-- Top handset names per predicted age band (June to December 2021) and overlapping price tier of December 2021.
 WITH members AS (
   SELECT DISTINCT prediction AS band, ifa FROM demographics
-  WHERE attribute = 'age' AND ifa IS NOT NULL
+  WHERE attribute = 'age' AND ifa IS NOT NULL AND period BETWEEN '202106' AND '202112'
     AND prediction IN ('18-24', '25-34', '35-49', '50+')
 ), tiers AS (
   SELECT unnest(['t1', 't2', 't3', 't4']) AS tier

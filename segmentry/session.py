@@ -87,7 +87,7 @@ def output_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def output_target(spark: SparkSession, name: str) -> str | None:
-    """``<output dir>/<name>`` when saving is on for the session, else None."""
+def output_target(spark: SparkSession, name: str) -> str:
+    """``<output dir>/<name>``, or a fresh shared folder when the session names no output dir."""
     base = output_dir(spark)
-    return None if base is None else f"{base.rstrip('/')}/{name}"
+    return new_work_dir(spark, name) if base is None else f"{base.rstrip('/')}/{name}"

@@ -2,8 +2,9 @@
 
 All writers go through Spark's file commit protocol: output appears only
 when the job commits, so a stopped run leaves nothing half-written in the
-target and a rerun replaces it. Partitioned writers overwrite only the
-partitions present in the new output (dynamic partition overwrite).
+target and a rerun replaces it. A partitioned writer swaps partitions one
+by one when it commits, so a stop at that moment can leave old and new
+partitions side by side; run the job again.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+# Spark's CSV writer trims values unless told not to.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_parquet(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Save as Parquet; fails when ``path`` exists unless ``overwrite``."""
@@ -20,18 +24,19 @@ def write_parquet(df: DataFrame, path: str, overwrite: bool = False) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Save as header CSV in parallel, one file per partition, overwriting."""
-    df.write.mode("overwrite").csv(path, header=True)
+    df.write.mode("overwrite").options(**KEEP_SPACES).csv(path, header=True)
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str],
-                      fmt: str = "parquet") -> None:
+                      fmt: str = "parquet", whole: bool = False) -> None:
     """Save one folder per value of ``keys``.
 
     Rerunning with a subset of the keys replaces only those folders and
-    leaves the rest as they were.
+    leaves the rest as they were. With ``whole``, ``df`` is all there is to
+    save, and folders of values that no longer occur go too.
     """
     (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static" if whole else "dynamic")
        .partitionBy(*keys)
        .format(fmt)
        .save(path))
@@ -47,7 +52,7 @@ def write_report(df: DataFrame, path: str, order: Sequence[str | Column],
     out = df.repartition(files) if files > 1 else df.repartition(1)
     (out.sortWithinPartitions(*order)
         .write.mode("overwrite")
-        .options(header="true", **options)
+        .options(header="true", **KEEP_SPACES, **options)
         .csv(path))
 
 
@@ -62,5 +67,5 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|",
     if order:
         out = out.sortWithinPartitions(*order)
     (out.write.mode("overwrite")
-        .options(header="true", sep=sep, emptyValue="", nullValue="")
+        .options(header="true", sep=sep, emptyValue="", nullValue="", **KEEP_SPACES)
         .csv(path))

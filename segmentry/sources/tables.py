@@ -134,7 +134,12 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def load_segment(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read back a saved id list written as Parquet or header CSV."""
-    if fmt == "csv":
-        return spark.read.csv(path, header=True)
-    return spark.read.format(fmt).load(path)
+    """Read back a saved id list written as Parquet or header CSV.
+
+    Folder names such as ``period=202101`` come back as the strings they were.
+    """
+    reader = spark.read.format(fmt).option("header", True)
+    saved = reader.load(path)
+    text = ", ".join(f"`{f.name}` {'string' if f.name in ('period', 'carrier', 'band') else f.dataType.simpleString()}"
+                     for f in saved.schema)
+    return reader.schema(text).load(path)
