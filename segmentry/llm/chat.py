@@ -69,8 +69,8 @@ def _format(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
         for whole in batches:
-            for begin in range(0, whole.num_rows, 500):
-                batch = whole.slice(begin, 500)
+            for begin in range(0, whole.num_rows, 200):
+                batch = whole.slice(begin, 200)
                 rendered = [render(turns) for turns in batch["turns"].to_pylist()]
                 coded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
                 rows = []

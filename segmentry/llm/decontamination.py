@@ -125,8 +125,8 @@ def _match(known, automaton):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, machine = known.value, automaton.value
         for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch = whole.slice(begin, 1000)
+            for begin in range(0, whole.num_rows, 200):
+                batch = whole.slice(begin, 200)
                 words = W.split(batch["text"], _NORMAL)
                 hashes, text_of = words.hashes(), words.text_of()
                 at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KNOWN_CUTTINGS = 1_000_000  # kept per Python worker before starting afresh
+KNOWN_CUTTINGS = 600_000  # kept per Python worker before starting afresh
 
 # A byte-level vocabulary writes each byte as a visible character: printable
 # Latin-1 as it is, the others in order from U+0100.

@@ -105,8 +105,8 @@ def _search(templates: dict[str, str], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Templates(templates)
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
+            for begin in range(0, batch.num_rows, 200):
+                part = batch.slice(begin, 200)
                 hashes, bounds = shingles(part["text"])
                 hits = np.flatnonzero(np.isin(hashes, held.known))
                 rows = [(part["doc_id"][row].as_py(), name, first, last + SHINGLE, share)

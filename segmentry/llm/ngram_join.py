@@ -37,6 +37,7 @@ SIZE = 3
 PERCENT = 90
 FREQUENT_SHARE = 0.005  # of documents that hold a frequent n-gram
 SKETCH_LONGS = 4
+WIDE_SKETCH_LONGS = 128  # for candidates only; tells sets of up to about 40,000 n-grams apart
 BROADCAST_ROWS = 1_000_000  # 16 MB of ids
 
 _LOWER = W.byte_table(lower=True)
@@ -69,7 +70,7 @@ def gram_sets(texts: pa.Array, size: int = SIZE, frequent: np.ndarray | None = N
     return grams[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin in range(0, batch.num_rows, rows):
             yield batch.slice(begin, rows)
@@ -81,8 +82,8 @@ def _names(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return W.mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _sketches(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    bits = 64 * SKETCH_LONGS
+def _sketches(grams: np.ndarray, bounds: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    bits = 64 * longs
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     at = owner * bits + (W.mix(grams & ~_FREQUENT) % np.uint64(bits)).astype(np.int64)
     odd = np.bincount(at, minlength=(len(bounds) - 1) * bits) % 2
@@ -92,7 +93,7 @@ def _sketches(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _describe(size: int):
     """A row for each document (its id, set size and set name), and counts of n-grams seen often."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in _slices(batches, 500):
             grams, bounds = gram_sets(part["text"], size)
             distinct, counts = np.unique(grams, return_counts=True)
             often = counts >= max(5, FREQUENT_SHARE * part.num_rows)
@@ -144,19 +145,8 @@ def _sets(size: int):
         for part in _slices(batches):
             grams, bounds = gram_sets(part["text"], size)
             yield pa.RecordBatch.from_pydict({
-                "name": part["name"], "grams": [grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]})
-    return run
-
-
-def _linked(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            link = []
-            for row in range(batch.num_rows):
-                x, y = (np.frombuffer(batch[side][row].as_buffer(), np.uint64) for side in "xy")
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                link.append((100 + percent) * shared >= percent * (len(x) + len(y)))
-            yield batch.select(["a", "b"]).filter(pa.array(link, pa.bool_()))
+                "name": part["name"], "n": np.diff(bounds),
+                "sketch": pa.array([*_sketches(grams, bounds, WIDE_SKETCH_LONGS)], pa.list_(pa.int64())), "grams": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))})
     return run
 
 
@@ -196,22 +186,31 @@ def similar_documents(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
         differ = sum(F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in range(SKETCH_LONGS))
         return ((100 + percent) * rest >= percent * both) & ((100 + percent) * differ <= (100 - percent) * both)
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs that link, judged by their whole sets."""
+    def linked(pairs: DataFrame, closest: bool = False) -> DataFrame:
+        """The pairs that link, judged by their whole sets; ``closest`` tries one partner for each ``a``."""
         pairs = checkpointed(pairs.distinct())
         ends = checkpointed(pairs.select("a").union(pairs.select("b")).distinct().join(
             classes, F.col("a") == F.col("name")).select("name", "doc"))
         if ends.count() <= BROADCAST_ROWS:  # else the texts are shuffled to them
             ends = F.broadcast(ends)
         sets = checkpointed(base.join(ends, "doc").dropDuplicates(["name"]).select("name", "text").mapInArrow(
-            _sets(size), "name long, grams binary"))
-        return (pairs.join(sets.select(F.col("name").alias("a"), F.col("grams").alias("x")), "a")
+            _sets(size), "name long, n long, sketch array<long>, grams array<long>"))
+        differ = F.aggregate(F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                             F.lit(0), lambda total, bits: total + bits)
+        sketches = sets.drop("grams")
+        close = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.name"))
+                 .join(sketches.alias("y"), F.col("b") == F.col("y.name"))
+                 .where((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))).select("a", "b", differ.alias("differ")))
+        if closest:
+            close = close.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("best")).select("a", "best.b")
+        return (close.select("a", "b").join(sets.select(F.col("name").alias("a"), F.col("grams").alias("x")), "a")
                 .join(sets.select(F.col("name").alias("b"), F.col("grams").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(_linked(percent), "a long, b long"))
+                .where((100 + percent) * F.size(F.array_intersect("x", "y")) >= percent * (F.size("x") + F.size("y")))
+                .select("a", "b"))
 
     leaders = entries.where("name = leader")
     pairs = entries.where("name <> leader").alias("x").join(leaders.alias("y"), "key").where(can_link("x", "y"))
-    links = checkpointed(linked(pairs.select(F.col("x.name").alias("a"), F.col("y.name").alias("b"))))
+    links = checkpointed(linked(pairs.select(F.col("x.name").alias("a"), F.col("y.name").alias("b")), closest=True))
     groups = connected_components(links)
 
     grouped = entries.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn(

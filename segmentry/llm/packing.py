@@ -145,8 +145,8 @@ def _pack_shards(path: str, end_id: int, length: int, shard_tokens: int):
         code, held, total = encoder(path), [], 0
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 ids, bounds = close_texts(*code.encode(part["text"]), end_id)
                 held.append((part["doc_id"].to_pylist(), ids, np.diff(bounds)))
                 total += len(ids)

@@ -74,8 +74,8 @@ def _write_segments(path: str, end_id: int, segment_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, held, total, number = encoder(path), [], 0, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 ids, bounds = close_texts(*code.encode(part["text"]), end_id)
                 held.append((part["doc_id"].to_pylist(), ids, np.diff(bounds)))
                 total += len(ids)

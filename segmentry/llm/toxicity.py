@@ -71,8 +71,8 @@ class Ftrl:
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     learner = Ftrl()
     for batch in batches:
-        for begin in range(0, batch.num_rows, 500):
-            part = batch.slice(begin, 500)
+        for begin in range(0, batch.num_rows, 200):
+            part = batch.slice(begin, 200)
             owner, slots = features(part["text"])
             both = np.unique(owner << SLOT_BITS | slots)
             bounds = np.searchsorted(both, np.arange(part.num_rows + 1) << SLOT_BITS)
@@ -105,8 +105,8 @@ def _score(model):
         table = np.zeros(1 << SLOT_BITS)
         table[slots] = weights
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
+            for begin in range(0, batch.num_rows, 200):
+                part = batch.slice(begin, 200)
                 owner, slot = features(part["text"])
                 used = table[slot] != 0
                 both = np.unique(owner[used] << SLOT_BITS | slot[used])

@@ -123,7 +123,7 @@ _CACHE: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 def _powers(n: int, lane: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the lane's multiplier and of its inverse, kept for the next call."""
     if lane not in _CACHE or len(_CACHE[lane][0]) < n:
-        both = [np.full(1 << max(20, n.bit_length()), m, np.uint64)
+        both = [np.full(1 << max(18, n.bit_length()), m, np.uint64)
                 for m in (_MULTIPLIERS[lane], _INVERSES[lane])]
         for powers in both:
             powers[0] = 1
