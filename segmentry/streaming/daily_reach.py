@@ -1,17 +1,15 @@
 """Daily carrier reach maintained continuously as daily snapshots arrive.
 
-Daily snapshot files are consumed as an append-only file stream. Each row
-becomes one ``(day, carrier, device)`` row per tracked carrier, where the
-device is kept only when the row has a record naming that carrier;
-streaming de-duplication on those keys makes reach exact, and the rows
-with no device guarantee a zero for every day and carrier seen. The
-de-duplication keys live in Spark's checkpointed state, so a restarted
-query resumes from the saved offsets and state without counting any row
-twice, and rows arriving late for an earlier day still count for it.
-
-After each micro-batch the complete result (one row per day and carrier,
-small) replaces the result table. Rewriting the whole result makes a
-replayed batch idempotent.
+Daily snapshot files are consumed as an append-only file stream. Each
+micro-batch is reduced to its distinct ``(day, carrier, device)`` rows,
+where a row that names no tracked carrier only notes its day, so the many
+such rows of a day fold into one before the shuffle. They are saved under
+the batch's number: a replayed batch replaces its own rows, and a restarted
+query resumes from the saved offsets without counting any row twice.
+
+The reach of the days a batch touched is then counted anew from all saved
+rows, which makes repeats and rows arriving late harmless. Only those days
+are replaced in the result table; other days stay readable throughout.
 """
 
 from __future__ import annotations
@@ -26,34 +24,29 @@ from segmentry.functions.columns import array_of
 from segmentry.plans.defaults import CARRIERS
 from segmentry.session import new_work_dir
 from segmentry.sources.schemas import schema_of
+from segmentry.sources.sinks import write_partitioned
 from segmentry.sources.tables import dataset_path
 
 RESULT_SCHEMA = "period string, carrier string, reach bigint"
-
-# Keeps de-duplication state on local disk with incremental checkpoints,
-# so state larger than executor memory stays workable.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+HITS_SCHEMA = "carrier string, ifa string, batch bigint, period string"
 
 
 def carrier_hits(daily: DataFrame, carriers: Sequence[str] = CARRIERS) -> DataFrame:
-    """``(period, carrier, hit)``: one row per tracked carrier per input row;
-    ``hit`` is the device id when the row names the carrier, else NULL."""
-    names = F.col("connection.req_carrier_name")
-    return (daily.select("period", "ifa", F.explode(array_of(carriers)).alias("carrier"), names
-                         .alias("names"))
-            .select("period", "carrier",
-                    F.when(F.col("ifa").isNotNull()
-                           & F.coalesce(F.array_contains("names", F.col("carrier")),
-                                        F.lit(False)), F.col("ifa")).alias("hit")))
+    """Distinct ``(period, carrier, ifa)`` of rows that name a tracked carrier,
+    and one row ``(period, NULL, NULL)`` for the days of all others."""
+    named = F.when(F.col("ifa").isNotNull(), F.array_intersect(
+        array_of(carriers), F.col("connection.req_carrier_name")))
+    return (daily.select("period", "ifa", F.explode_outer(named).alias("carrier"))
+            .select("period", "carrier", F.when(F.col("carrier").isNotNull(), F.col("ifa")).alias("ifa"))
+            .distinct())
 
 
-def reach_stream(daily: DataFrame, carriers: Sequence[str] = CARRIERS) -> DataFrame:
-    """Streaming (or batch) frame of reach per day and carrier."""
-    return (carrier_hits(daily, carriers)
-            .dropDuplicates(["period", "carrier", "hit"])
-            .groupBy("period", "carrier")
-            .agg(F.count("hit").alias("reach")))
+def reach_of(hits: DataFrame, carriers: Sequence[str] = CARRIERS) -> DataFrame:
+    """Reach per day and carrier, with a zero for every day and carrier unseen."""
+    days = hits.select("period").distinct().select(
+        "period", F.explode(array_of(carriers)).alias("carrier"), F.lit(None).cast("string").alias("ifa"))
+    return (hits.where("carrier IS NOT NULL").select("period", "carrier", "ifa").unionByName(days)
+            .groupBy("period", "carrier").agg(F.count_distinct("ifa").alias("reach")))
 
 
 def start_daily_carrier_reach(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -63,30 +56,31 @@ def start_daily_carrier_reach(spark: SparkSession, source: str, table: str, chec
     """Start the continuous job.
 
     ``source`` is the folder (or glob) where daily snapshot files land,
-    ``table`` the result folder rewritten after each batch, and
-    ``checkpoint`` the shared folder holding offsets and state. With
-    ``available_now`` the query processes what has arrived and stops.
-    When the session names no state store provider, the RocksDB provider
-    is used (the choice is fixed by the first run of a checkpoint).
+    ``table`` the result folder, partitioned by day, and ``checkpoint`` the
+    shared folder holding the offsets. The devices seen are kept beside the
+    result, in ``<table>-devices``. With ``available_now`` the query
+    processes what has arrived and stops.
     """
-    if not spark.conf.get(STATE_PROVIDER_CONF, None):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    devices = f"{table.rstrip('/')}-devices"
     stream = spark.readStream.schema(schema_of("daily_activity")).parquet(source)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = (reach_stream(stream, carriers).writeStream
-              .outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
+        session = batch.sparkSession
+        mine = f"{devices}/batch={batch_id}"
+        carrier_hits(batch, carriers).write.mode("overwrite").partitionBy("period").parquet(mine)
+        hits = session.read.schema(HITS_SCHEMA).parquet(devices)
+        touched = hits.where(F.col("batch") == batch_id).select("period").distinct()
+        write_partitioned(reach_of(hits.join(touched, "period", "left_semi"), carriers),
+                          table, ["period"])
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))
     return writer.start()
 
 
 def read_result(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(RESULT_SCHEMA).parquet(table)
+    return spark.read.schema(RESULT_SCHEMA).parquet(table).select("period", "carrier", "reach")
 
 
 def daily_carrier_reach_stream(spark: SparkSession, root: str,
@@ -95,7 +89,7 @@ def daily_carrier_reach_stream(spark: SparkSession, root: str,
     """Run the stream over every daily snapshot under ``root`` until it has
     caught up, and return the published result table.
 
-    State and the result go to ``work_dir``, by default a fresh folder
+    Offsets, devices and the result go to ``work_dir``, by default a fresh folder
     under the session's checkpoint root.
     """
     work = work_dir or new_work_dir(spark, "daily-carrier-reach")
