@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentry.plans import campaign
 from segmentry.plans import carrier_profiles as cp
 from segmentry.plans import churn
+from segmentry.plans import cleaning
 from segmentry.plans import drilldown as dd
 from segmentry.plans import geo
 from segmentry.plans import network as net
@@ -98,6 +99,11 @@ JOBS: dict[str, Job] = {
     "carrier_4g_profile": reports.carrier_4g_profile,
     "city_app_interest_profile": reports.city_app_interest_profile,
     "age_band_app_profile": reports.age_band_app_profile,
+    "churn_target_exports": churn.churn_target_exports,
+    "request_stats_by_carrier": churn.request_stats_by_carrier,
+    "carrier_switching": net.carrier_switching,
+    "activity_snapshot_cleaning": cleaning.activity_snapshot_cleaning,
+    "gamer_quarter_profile": reports.gamer_quarter_profile,
     "activity_month_scan": scans.activity_month_scan,
     "daily_range_scan": scans.daily_range_scan,
     "pooled_months_scan": scans.pooled_months_scan,

@@ -19,8 +19,8 @@ from segmentry.operators import segments as ops
 from segmentry.operators.enrich import app_records
 from segmentry.plans.defaults import (CELLULAR, CITY, COMPETITOR_LIST_NAMES, FOCAL,
                                       FOCAL_LIST_NAME, NO_CARRIER)
-from segmentry.session import output_target
-from segmentry.sources.sinks import write_delimited
+from segmentry.session import new_work_dir, output_target
+from segmentry.sources.sinks import write_csv, write_delimited
 from segmentry.sources.tables import Tables, month_range
 
 
@@ -297,14 +297,11 @@ def churn_intersection_funnel(spark: SparkSession, root: str, exclude: str = "Ni
 
 
 EXCLUSION_STEPS = (
-    "other",
-    "other - listed",
-    "other - listed - resident",
-    "other - earlier focal",
-    "other - earlier focal - resident",
-    "other - earlier focal - resident - listed",
-    "earlier focal - other",
-    "listed - (resident - (other - earlier focal))",
+    "listed",
+    "listed, on another carrier",
+    "listed, on another carrier, no earlier client use",
+    "listed, on another carrier, no earlier client use, living elsewhere",
+    "listed, less residents who are not new to the client",
 )
 
 
@@ -314,49 +311,118 @@ def churn_exclusion_funnel(spark: SparkSession, root: str, exclude: str = "Nimbu
                            recent: tuple[str, str] = ("202103", "202107"),
                            history: tuple[str, str] = ("202001", "202101"),
                            homes: tuple[str, str] = ("202101", "202106")) -> DataFrame:
-    """Listed churners and competitor users narrowed by nested exclusions,
-    with the connection **records** (``n_rows``) and devices left at each
-    step.
-
-    Sets: *other* = distinct (device, carrier) request records of the
-    recent window on carriers whose name does not contain ``exclude``;
-    *earlier focal* = devices with a record containing ``exclude`` in the
-    history window; *resident* = home district containing ``district``;
-    *listed* = churn-list devices under ``list_names``. Step names spell
-    the set algebra; the last step nests the differences. Every step is a
-    boolean condition on one row of membership flags per device.
+    """Listed churners narrowed by nested exclusions, with the churn-list
+    rows (``n_rows``) and devices left at each step.
+
+    Steps 1 to 4 each narrow the one before: listed under ``list_names``;
+    seen in the recent window on a carrier whose name does not contain
+    ``exclude``; without a record containing ``exclude`` in the history
+    window; without a home district containing ``district``. Step 5 takes
+    the list again and drops only residents of the district who fail
+    step 2 or 3. A repeated list row counts again in ``n_rows``.
     """
     t = Tables(spark, root)
     name = F.col("name")
 
-    def records(months):
+    def seen(months, condition):
         return (t.connections.where(F.col("ifa").isNotNull() & F.col("period").isin(months))
-                .select("ifa", F.explode("req_connection.req_carrier_name").alias("name")))
+                .select("ifa", F.explode("req_connection.req_carrier_name").alias("name"))
+                .where(condition).select("ifa").distinct())
 
-    other_records = (records(month_range(*recent))
-                     .where(name.isNotNull() & ~name.contains(exclude)).distinct())
-    earlier_focal = (records(month_range(*history)).where(name.contains(exclude))
-                     .select("ifa").distinct())
+    list_rows = t.churn_list.where(F.col("ifa").isNotNull()
+                                   & F.col("carrier").isin(list(list_names)))
     flags = _membership(
-        {"listed": ops.list_segment(t.churn_list, list_names),
+        {"other": seen(month_range(*recent), ~name.contains(exclude)),
          "resident": ops.home_segment(t.home_location, district, "contains",
                                       month_range(*homes)),
-         "focal": earlier_focal},
-        counts={"other": other_records})
-    other, listed, resident, focal = (F.col(c) for c in ("other", "listed", "resident",
-                                                         "focal"))
-    conds = [other, other & ~listed, other & ~listed & ~resident, other & ~focal,
-             other & ~focal & ~resident, other & ~focal & ~resident & ~listed,
-             focal & ~other, listed & (~resident | (other & ~focal))]
-    record_steps = 6
-    aggs = []
-    for i, cond in enumerate(conds):
-        cond = F.coalesce(cond, F.lit(False))
-        rows = (F.sum(F.when(cond, F.col("n_other")).otherwise(0)) if i < record_steps
-                else F.count_if(cond))
-        aggs += [rows.cast("bigint").alias(f"r{i}"), F.count_if(cond).alias(f"d{i}")]
-    out = flags.agg(*aggs)
+         "client": seen(month_range(*history), name.contains(exclude))},
+        counts={"listed": list_rows})
+    listed, other, resident, client = (F.col(c) for c in ("listed", "other", "resident",
+                                                          "client"))
+    conds = [listed, listed & other, listed & other & ~client,
+             listed & other & ~client & ~resident, listed & (~resident | (other & ~client))]
+    out = flags.agg(*[a for i, c in enumerate(conds) for a in (
+        F.coalesce(F.sum(F.when(c, F.col("n_listed"))), F.lit(0)).cast("bigint").alias(f"r{i}"),
+        F.count_if(c).alias(f"d{i}"))])
     structs = [F.struct(F.lit(i + 1).cast("int").alias("step"), F.lit(label).alias("name"),
                         F.col(f"r{i}").alias("n_rows"), F.col(f"d{i}").alias("devices"))
                for i, label in enumerate(EXCLUSION_STEPS)]
     return out.select(F.inline(F.array(*structs)))
+
+
+def churn_target_exports(spark: SparkSession, root: str, focal: str = FOCAL,
+                         list_name: str = FOCAL_LIST_NAME,
+                         competitors: Sequence[str] = COMPETITOR_LIST_NAMES, city: str = CITY,
+                         never_window: tuple[str, str] = ("202101", "202105"),
+                         earlier: tuple[str, str] = ("202101", "202109"),
+                         recent: tuple[str, str] = ("202110", "202112"),
+                         out: str | None = None) -> DataFrame:
+    """The two campaign lists ``(target_list, ifa, carrier)``, delivered as files.
+
+    'never_user': competitors' churners who used cellular data, another
+    carrier and ``city`` in the window but never the focal carrier.
+    'lapsed': the focal carrier's churners who used it earlier and not
+    recently. All conditions come from one pass over the activity. Each
+    list is written as header CSV in its own folder under ``out`` (else the
+    session's output folder); a rerun replaces both, also by an empty list.
+    """
+    t = Tables(spark, root)
+    window, before, now = (month_range(*w) for w in (never_window, earlier, recent))
+    period = F.col("period")
+    flags = ops.carrier_flags(t.activity, {
+        "cell": period.isin(window) & _has_cellular(),
+        "other": period.isin(window) & _has_other(focal),
+        "city": period.isin(window) & _in_city(city),
+        "focal": period.isin(window) & _has_carrier(focal),
+        "focal_before": period.isin(before) & _has_carrier(focal),
+        "focal_now": period.isin(now) & _has_carrier(focal)},
+        sorted({*window, *before, *now}))
+    lists = F.when(F.col("carrier").isin(list(competitors))
+                   & F.expr("cell AND other AND city AND NOT focal"), "never_user").when(
+        (F.col("carrier") == list_name) & F.expr("focal_before AND NOT focal_now"), "lapsed")
+    listed = t.churn_list.where(F.col("ifa").isNotNull()).select("ifa", "carrier").distinct()
+    found = (listed.join(flags, "ifa").select(lists.alias("target_list"), "ifa", "carrier")
+             .where("target_list IS NOT NULL"))
+    work = new_work_dir(spark, "churn-targets")
+    found.write.parquet(work)
+    saved = spark.read.schema(found.schema).parquet(work)
+    target = out or output_target(spark, "churn_target_exports")
+    for name in ("never_user", "lapsed"):
+        write_csv(saved.where(F.col("target_list") == name), f"{target}/{name}")
+    return saved
+
+
+def request_stats_by_carrier(spark: SparkSession, root: str, bands=REQUEST_BANDS) -> DataFrame:
+    """Request statistics and usage bands of listed churners, per carrier as
+    the list spells it (NULL included) and month.
+
+    App records are reduced to one row per device and month before they
+    meet the list. A repeated activity row counts again, a repeated list row
+    does not; a list without usage in a month has a row of zeros.
+    """
+    t = Tables(spark, root)
+    b = F.col("brq_count")
+    inside = {n: F.coalesce((b > lo) & (b < hi), F.lit(False)) for n, lo, hi in bands}
+    usage = (app_records(t.activity.where(F.col("ifa").isNotNull()), ["brq_count"],
+                         ["ifa", "period"])
+             .groupBy("ifa", "period")
+             .agg(F.count(F.lit(1)).alias("n"), F.count(b).alias("known"), F.sum(b).alias("total"),
+                  F.min(b).alias("lo"), F.max(b).alias("hi"),
+                  *[F.count_if(c).alias(n) for n, c in inside.items()]))
+    listed = t.churn_list.where(F.col("ifa").isNotNull()).select("ifa", "carrier").distinct()
+    used = listed.join(usage, "ifa").drop("ifa").withColumn("used", F.lit(1))
+    # One row per month and list spelling, so that unused lists keep a row.
+    spellings = t.churn_list.agg(F.collect_set(F.struct("carrier"))).scalar()
+    frame = t.activity.select("period").distinct().select("period", F.inline(spellings))
+    rows = used.unionByName(frame, allowMissingColumns=True).groupBy("carrier", "period")
+
+    def total(name):
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
+
+    names = list(inside)
+    return rows.agg(
+        F.count("used").alias("devices"), total("n").alias("usage_rows"),
+        F.min("lo").alias("min_requests"),
+        (F.sum("total") / F.nullif(F.sum("known"), F.lit(0))).cast("double").alias("avg_requests"),
+        F.max("hi").alias("max_requests"), *[total(n).alias(n) for n in names],
+    ).withColumn("other_rows", F.col("usage_rows") - sum(F.col(n) for n in names))

@@ -137,3 +137,41 @@ def competitor_reach(spark: SparkSession, root: str, start: str = "202110",
                               ignore=(NO_CARRIER,), city=city)
     return seg.groupBy("carrier").agg(F.count(F.lit(1)).alias("reach"))
 
+
+def carrier_switching(spark: SparkSession, root: str,
+                      carriers: Sequence[str] = CARRIERS) -> DataFrame:
+    """Devices that had ``from_carrier`` in a month and ``to_carrier`` in the next.
+
+    A device on none of ``carriers`` in a month, or without a row then,
+    counts under NULL; pairs with NULL on both ends are left out. A device
+    with several carriers counts for every pair. Each row is filed under its
+    own month and the month before it, so one grouping by device holds both
+    ends and no month is joined to another.
+    """
+    connections = Tables(spark, root).connections
+    months = connections.agg(F.array_sort(F.collect_set("period"))).scalar()
+    names = F.col("req_connection.req_carrier_name")
+    seen = (connections.where(F.col("ifa").isNotNull())
+            .select("ifa", names.alias("names"), months.alias("months"),
+                    F.array_position(months, F.col("period")).cast("int").alias("at"))
+            .select("ifa", "names", "months",
+                    F.explode(F.array(F.struct("at", F.lit("from").alias("side")),
+                                      F.struct((F.col("at") - 1).alias("at"),
+                                               F.lit("to").alias("side")))).alias("end"))
+            .where((F.col("end.at") > 0) & (F.col("end.at") < F.size("months")))
+            .select("ifa", "names", "end.side", F.get("months", F.col("end.at") - 1).alias("period"),
+                    F.get("months", F.col("end.at")).alias("next_period")))
+    per_device = seen.groupBy("period", "next_period", "ifa").agg(*[
+        F.coalesce(F.bool_or((F.col("side") == side) & F.array_contains("names", c)),
+                   F.lit(False)).alias(f"{side}_{i}")
+        for side in ("from", "to") for i, c in enumerate(carriers)])
+
+    def held(side):
+        found = F.filter(F.array(*[F.when(F.col(f"{side}_{i}"), F.lit(c))
+                                   for i, c in enumerate(carriers)]), lambda x: x.isNotNull())
+        return F.explode_outer(found).alias(f"{side}_carrier")
+
+    return (per_device.select("*", held("from")).select("*", held("to"))
+            .where("from_carrier IS NOT NULL OR to_carrier IS NOT NULL")
+            .groupBy("period", "next_period", "from_carrier", "to_carrier")
+            .agg(F.count(F.lit(1)).alias("devices")))

@@ -83,9 +83,12 @@ def carrier_values(activity: DataFrame, carriers: Sequence[str] = CARRIERS) -> D
 
 
 def handset_values(activity: DataFrame) -> DataFrame:
+    """'name / model'; an unknown half reads '?', and NULL when both are unknown."""
+    name, model = F.col("device.device_name"), F.col("device.device_model")
+    label = F.concat(F.coalesce(name, F.lit("?")), F.lit(" / "), F.coalesce(model, F.lit("?")))
     return (activity.where(F.col("ifa").isNotNull())
-            .select("period", "ifa", F.concat_ws(" / ", "device.device_name",
-                                                 "device.device_model").alias("value")))
+            .select("period", "ifa", F.when(name.isNotNull() | model.isNotNull(), label)
+                    .alias("value")))
 
 
 def hour_values(activity: DataFrame) -> DataFrame:
@@ -351,3 +354,49 @@ def churn_target_profile(spark: SparkSession, root: str, period: str = "202112",
         Measure("category", _categories(t, act), k=10),
     ]
     return profile_report(members, measures)
+
+
+def gamer_quarter_profile(spark: SparkSession, root: str,
+                          periods: Sequence[str] = ("202012", "202101", "202102"),
+                          labels_of: str = "202101") -> DataFrame:
+    """One quarter's gamers as a single pool: ``(measure, value, detail, reach, share)``.
+
+    A device counts once per value over the quarter, and values stay as
+    stored, NULL included. Age and gender are the surveyed labels of month
+    ``labels_of``. ``share`` is the part of all gamers that shows the value.
+    """
+    t = Tables(spark, root)
+    quarter = t.activity.where(F.col("ifa").isNotNull() & F.col("period").isin(list(periods)))
+    names = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage,
+                            ["app_l1_name", "app_l2_name", "lifestage_name"]).distinct()
+    bundles = app_records(quarter, ["bundle"], ["ifa"]).distinct()
+    usage = bundles.join(names, "bundle", "left")
+    game = F.col("app_l1_name") == GAMES
+    gamers = materialise(spark, usage.where(game).select("ifa").distinct(),
+                         "gamer_quarter_profile", partition_by=())
+
+    def value(measure, first, second=None):
+        return F.struct(F.lit(measure).alias("measure"), F.col(first).cast("string").alias("value"),
+                        (F.lit(None) if second is None else F.col(second)).cast("string")
+                        .alias("detail"))
+
+    made, model = "device.device_manufacturer", "device.device_model"
+    handsets = quarter.select("ifa", F.inline(F.array(
+        value("manufacturer", made), value("model", model),
+        value("release_year", "device.device_year_of_release"),
+        value("manufacturer_model", made, model))))
+    apps = usage.select("ifa", F.explode(F.array(
+        value("lifestage", "lifestage_name"),
+        F.when(game, value("genre", "app_l2_name")))).alias("v")).where("v IS NOT NULL")
+    surveyed = t.demographics.where(F.col("period") == labels_of)
+    people = [gamers.join(surveyed.where(F.col("attribute") == a).select("ifa", "label"),
+                          "ifa", "left").select("ifa", F.inline(F.array(value(a, "label"))))
+              for a in ("age", "gender")]
+    shown = handsets.unionByName(apps.select("ifa", "v.*")).distinct().join(gamers, "ifa", "left_semi")
+    for part in (*people, gamers.select("ifa", F.lit("gamers").alias("measure"),
+                                        F.lit(None).cast("string").alias("value"),
+                                        F.lit(None).cast("string").alias("detail"))):
+        shown = shown.unionByName(part)
+    total = gamers.agg(F.count(F.lit(1))).scalar()
+    return (shown.groupBy("measure", "value", "detail").agg(F.count_distinct("ifa").alias("reach"))
+            .withColumn("share", F.col("reach") / total))

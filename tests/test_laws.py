@@ -46,7 +46,8 @@ def test_funnels_narrow(spark, sf001):
     assert steps[1] >= steps[2] >= steps[3] and steps[5] <= min(steps[3], steps[4])
     excl = {r.step: (r.n_rows, r.devices) for r in churn.churn_exclusion_funnel(spark, sf001)
             .collect()}
-    assert excl[1] >= excl[2] >= excl[3] and excl[4] >= excl[5] >= excl[6]
+    assert all(a >= b for step in (1, 2, 3) for a, b in zip(excl[step], excl[step + 1]))
+    assert all(excl[1][i] >= excl[5][i] >= excl[4][i] for i in (0, 1))
 
 
 def test_reach_bounds(spark, sf001):
