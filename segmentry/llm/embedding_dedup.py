@@ -1,14 +1,15 @@
-"""Near-duplicate embeddings by iterative quantisation and Hamming tables.
+"""Near-duplicate embeddings by comparing all pairs of vectors.
 
-A rotation is learnt on a bounded sample so that the signs of the rotated
-principal components lose little and split the vectors evenly. The signs form
-a code, cut into parts of 16 bits; each part is the key of one table. Vectors
-that are close differ in few bits, so in some table their parts are equal or
-one bit apart. Candidates are always compared again by their own vectors.
+No index finds every pair at a given cosine: in many dimensions, vectors can be
+linked and yet fall on different sides of any cut. So every vector meets every
+other one, as products of matrices. Vectors are packed into blocks of bounded
+size, and each task compares some pairs of blocks.
 
-Groups of near copies are never written out as pairs. Within a table entry a
-vector is compared with group leaders only; links between whole groups go
-through one member for each entry; and links are counted block against block.
+Links are never written out as pairs. A pair of blocks yields, for each vector
+with links, how many they are and one vector that they lead to; that is enough
+for exact counts and components, however large a group of near copies is.
+
+The work grows with the square of the number of distinct vectors.
 """
 
 from __future__ import annotations
@@ -17,78 +18,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.components import connected_components
 from segmentry.llm.shared import checkpointed
 
-SAMPLE_ROWS = 20_000
-PART_BITS = 16
-ENTRY_ROWS = 512  # vectors compared in one task at a time
-
-
-def learn_rotation(sample: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projection whose signs are the code of a vector."""
-    mean = sample.mean(0)
-    _, axes = np.linalg.eigh(np.cov((sample - mean).T))
-    bits = sample.shape[1] // PART_BITS * PART_BITS or sample.shape[1]
-    axes = axes[:, ::-1][:, :bits]
-    data = (sample - mean) @ axes
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(bits, bits)))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(data @ rotation >= 0, 1.0, -1.0).T @ data)
-        rotation = (left @ right).T
-    return mean, axes @ rotation
+BLOCK_VALUES = 1 << 18  # numbers in one block: 4096 vectors of 64 dimensions
+MOST_PARTS = 100  # partitions of blocks; each pair of partitions is one task
+ROWS_AT_ONCE = 256  # vectors of one block compared with all of another at a time
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def _codes(mean: np.ndarray, projection: np.ndarray):
+def _blocks(rows: int):
+    """Blocks of at most ``rows`` vectors, one in each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            bits = (_matrix(batch["vector"]) - mean) @ projection >= 0
-            parts = [bits[:, k:k + PART_BITS] @ (1 << np.arange(len(bits[0, k:k + PART_BITS])))
-                     for k in range(0, bits.shape[1], PART_BITS)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(list(np.stack(parts, 1)), pa.list_(pa.int64()))], ["id", "parts"])
+            for begin in range(0, batch.num_rows, rows):
+                held = batch.slice(begin, rows)
+                columns = [np.asarray(held["id"]), np.asarray(held["times"]), _matrix(held["vector"])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)],
+                    ["block", "ids", "times", "vectors"])
+                block += 1
     return run
 
 
-def _stars(threshold: float):
-    """Links of the vectors of one table entry to the leaders among them."""
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        ids, vectors = np.asarray(table["id"]), _matrix(table["vector"].combine_chunks())
-        links, left = [], np.arange(len(ids))
-        while len(left) > 1:
-            near = vectors[left[1:]] @ vectors[left[0]] >= threshold
-            links.append(np.stack([np.full(near.sum(), ids[left[0]]), ids[left[1:][near]]]))
-            left = left[1:][~near]
-        a, b = np.concatenate(links, 1) if links else np.empty((2, 0), np.int64)
-        return pa.table({"a": a, "b": b})
-    return run
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the groups of nodes that links ``a``-``b`` connect one root each, the smallest."""
+    while len(a):
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
 
 
-def _verified(threshold: float):
+def _links(threshold: float):
+    """For each vector with links in a pair of blocks, their number and where they lead."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = np.einsum("ij,ij->i", _matrix(batch["u"]), _matrix(batch["v"])) >= threshold if batch.num_rows else []
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-    return run
-
-
-def _counts(threshold: float):
-    """For each vector of one block, the copies that its links in another block stand for."""
-    def run(table: pa.Table) -> pa.Table:
-        asks = np.asarray(table["asks"])
-        vectors, times = _matrix(table["vector"].combine_chunks()), np.asarray(table["times"])
-        linked = vectors[asks] @ vectors[~asks].T >= threshold
-        return pa.table({"id": table["id"].filter(pa.array(asks)), "links": linked @ times[~asks]})
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                ids, times = (np.frombuffer(row[k] + row[f"other_{k}"], np.int64) for k in ("ids", "times"))
+                n = len(row["ids"]) // 8
+                u = np.frombuffer(row["vectors"]).reshape(n, -1)
+                v = np.frombuffer(row["other_vectors"]).reshape(len(ids) - n, -1)
+                root, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+                for begin in range(0, n, ROWS_AT_ONCE):
+                    near = np.flatnonzero(u[begin:begin + ROWS_AT_ONCE] @ v.T >= threshold)
+                    a, b = near // len(v) + begin, near % len(v)
+                    if row["block"] == row["other_block"]:
+                        a, b = a[a < b], b[a < b]
+                    b += n
+                    np.add.at(links, a, times[b])
+                    np.add.at(links, b, times[a])
+                    join_roots(root, a, b)
+                found = np.flatnonzero(links)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (ids[found], ids[root[found]], links[found])], ["a", "b", "links"])
     return run
 
 
@@ -119,53 +113,18 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     copies = checkpointed(usable.withColumn("same", same))
     distinct = checkpointed(copies.groupBy("same").agg(
         F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("times")))
-    vectors = distinct.select("id", "vector")
-
-    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toArrow()
-    mean, projection = learn_rotation(_matrix(sample["vector"].combine_chunks())) if len(sample) > 1 else (
-        np.zeros(sizes["n"]), np.eye(sizes["n"]))
-    entries = vectors.select("id", "vector").mapInArrow(_codes(mean, projection), "id long, parts array<long>").select(
-        "id", F.posexplode("parts").alias("part", "key"))
-    entries = checkpointed(entries)
-
-    full = entries.groupBy("part", "key").agg(F.ceil(F.count("*") / ENTRY_ROWS).alias("shares"), F.count("*").alias("n"))
-    links = (entries.join(full.where("n > 1"), ["part", "key"]).join(vectors, "id")
-             .withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")))
-             .select("part", "key", "share", "id", "vector")
-             .groupBy("part", "key", "share").applyInArrow(_stars(threshold), "a long, b long"))
-    links = checkpointed(links.distinct())
-    groups = connected_components(links)
-
-    # Between groups: one member for each table entry, and entries one bit away.
-    members = (entries.join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .groupBy("part", "key", F.coalesce("component", "id").alias("component")).agg(F.min("id").alias("id")))
-    members = checkpointed(members)
-    flips = F.array(F.lit(0), *(F.lit(1 << k) for k in range(PART_BITS)))
-    probes = members.select("part", F.explode(F.transform(flips, lambda x: F.col("key").bitwiseXOR(x))).alias("key"),
-                            F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = (members.withColumnRenamed("id", "a").join(probes, ["part", "key"]).where("component < other")
-             .select("a", "b").distinct()
-             .join(vectors.select(F.col("id").alias("a"), F.col("vector").alias("u")), "a")
-             .join(vectors.select(F.col("id").alias("b"), F.col("vector").alias("v")), "b")
-             .select("a", "b", "u", "v"))
-    links = links.union(pairs.mapInArrow(_verified(threshold), "a long, b long"))
-    groups = checkpointed(connected_components(links))
-
-    # Links lie within components: count them block against block.
-    placed = distinct.join(groups.withColumnRenamed("node", "id"), "id")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / ENTRY_ROWS).alias("blocks"))
-    placed = placed.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    sides = placed.select("component", F.col("block").alias("x"), F.col("other").alias("y"), "id", "vector", "times",
-                          F.lit(True).alias("asks")).union(
-        placed.select("component", F.col("other").alias("x"), F.col("block").alias("y"), "id", "vector", "times",
-                      F.lit(False).alias("asks")))
-    counts = sides.groupBy("component", "x", "y").applyInArrow(_counts(threshold), "id long, links long").groupBy(
-        "id").agg(F.sum("links").alias("links"))
-
-    classes = (distinct.select("same", "id", "times").join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .join(counts, "id", "left")
-               .select("same", (F.coalesce("links", "times") - 1).alias("n_links"),
+    rows = max(1, BLOCK_VALUES // sizes["n"])
+    parts = min(MOST_PARTS, -(-distinct.count() // rows)) or 1
+    blocks = checkpointed(distinct.select("id", "times", "vector").repartition(parts).mapInArrow(
+        _blocks(rows), "block long, ids binary, times binary, vectors binary"))
+    others = blocks.select(*(F.col(c).alias(f"other_{c}") for c in blocks.columns))
+    links = checkpointed(blocks.join(others.hint("shuffle_replicate_nl"), F.col("block") <= F.col("other_block"))
+                         .mapInArrow(_links(threshold), "a long, b long, links long"))
+    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
+    counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+
+    classes = (distinct.select("same", "id", "times").join(groups, "id", "left").join(counts, "id", "left")
+               .select("same", (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"),
                        F.coalesce("component", "id").alias("component_id")))
     found = copies.select("id", "same").join(classes, "same").select("id", "n_links", "component_id")
     return alone.select(F.col("vec_id").alias("id")).join(found, "id", "left").select(

@@ -94,12 +94,8 @@ def test_chats_read_back_and_mask_only_answers(spark):
         None: ([("user", "x")], [])}
 
 
-def test_near_copies_of_vectors_match_all_pairs(spark):
-    rng = np.random.default_rng(4)
-    centres = rng.normal(size=(40, 32))
-    vectors = np.concatenate([centres[rng.integers(0, 12, 300)] + rng.normal(scale=0.15, size=(300, 32)), centres, centres[:5]])
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    rows += [(1000, None), (1001, [0.0] * 32), (1002, [None] * 32), (1003, [float("nan")] * 32), (1004, [1.0])]
+def linked_groups(vectors):
+    """Number of links and smallest id reached, for each vector, from all pairs."""
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     linked = unit @ unit.T >= 0.9
     group = np.arange(len(vectors))
@@ -108,14 +104,38 @@ def test_near_copies_of_vectors_match_all_pairs(spark):
         if (new == group).all():
             break
         group = new
-    want = {i: (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(vectors))}
-    want |= {i: (0, i) for i in range(1000, 1005)}
-    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(
-        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
-    assert got.keys() == want.keys()
-    links = sum(n for n, _ in want.values())
-    assert sum(min(got[i][0], want[i][0]) for i in want) >= 0.9 * links
-    assert all(got[i][0] <= want[i][0] for i in want)
+    return {i: (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(vectors))}
+
+
+def vector_links(spark, rows):
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    return {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+
+
+def test_near_copies_of_vectors_match_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 32))
+    vectors = np.concatenate([centres[rng.integers(0, 12, 300)] + rng.normal(scale=0.15, size=(300, 32)), centres, centres[:5]])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += [(1000, None), (1001, [0.0] * 32), (1002, [None] * 32), (1003, [float("nan")] * 32), (1004, [1.0])]
+    assert vector_links(spark, rows) == linked_groups(vectors) | {i: (0, i) for i in range(1000, 1005)}
+
+
+def test_loose_groups_and_chains_of_vectors_stay_whole(spark, monkeypatch):
+    """Members barely linked to their centre, and chains whose ends are far apart."""
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    centres = unit(rng.normal(size=(10, 64)))
+    loose = [0.93 * c + np.sqrt(1 - 0.93 ** 2) * unit(x - (x @ c)[:, None] * c)
+             for c in centres for x in [rng.normal(size=(40, 64))]]
+    a, b = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+    chain = [np.cos(t) * a + np.sin(t) * b for t in 0.44 * np.arange(7)]
+    vectors = rng.permutation(np.concatenate([centres, *loose, chain]))
+    want = linked_groups(vectors)
+    assert len({group for _, group in want.values()}) == 11
+    for values in (embedding_dedup.BLOCK_VALUES, 64 * 50):
+        monkeypatch.setattr(embedding_dedup, "BLOCK_VALUES", values)
+        assert vector_links(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]) == want
 
 
 def test_components_reach_along_chains(spark):
