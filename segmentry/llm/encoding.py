@@ -2,8 +2,9 @@
 
 A byte-level BPE never merges across the start of a word, so a text may be cut
 before any single space between two visible characters, and between a letter
-and the punctuation that follows it, without changing its ids. Each distinct
-cutting is encoded once and looked up from then on.
+and the punctuation that follows it, without changing its ids. Strings of added
+tokens such as <|endoftext|> stay whole. Each distinct cutting is encoded once
+and looked up from then on.
 """
 
 from __future__ import annotations
@@ -45,12 +46,12 @@ _MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 
 
 class Encoder:
-    """Encodes texts; strings of special tokens count as ordinary text."""
+    """Encodes texts as the tokenizer does by default, strings of special tokens included."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -78,7 +79,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's ids; a null text counts as empty."""
-        cuttings, bounds = _cut(texts)
+        cuttings, bounds = _cut(texts, self.whole)
         if not len(cuttings):
             return np.empty(0, np.uint32), bounds
         coded = cuttings.dictionary_encode()
@@ -109,8 +110,8 @@ def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def _cut(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """Cuttings of all texts, and the bounds of each text's cuttings."""
+def _cut(texts: pa.Array | pa.ChunkedArray, whole: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cuttings of all texts, none inside a string of ``whole``, and the bounds of each text's cuttings."""
     if isinstance(texts, pa.ChunkedArray):
         texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -132,6 +133,12 @@ def _cut(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     line = (data == 10) & between
     cut |= line
     cut[1:] |= line[:-1]
+    held = data.tobytes()
+    for string in whole:
+        at = held.find(string)
+        while at >= 0:
+            cut[at + 1:at + len(string)] = False
+            at = held.find(string, at + 1)
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     # White space that ends its text has nothing visible after it there.
     last = offsets[1:][np.diff(offsets) > 1] - 1

@@ -2,10 +2,12 @@
 
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from segmentry.llm import chat, embedding_dedup, packing, token_files, warc_derivatives
 from segmentry.llm.components import connected_components
@@ -14,8 +16,13 @@ from segmentry.llm.encoding import encoder, tokenizer_path
 TEXTS = [None, "", " ", "a  b ", "it's 's\n\nx", "é, à  ü.", "日本 語", "<|endoftext|> x", " a 　 b", "word " * 3000, "same", "same"]
 
 
+@lru_cache
+def plain_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path())
+
+
 def plain_ids(text: str | None) -> list[int]:
-    return encoder(tokenizer_path()).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return plain_tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoder_matches_the_tokenizer():
@@ -27,6 +34,13 @@ def test_encoder_matches_the_tokenizer():
         assert ids[bounds[i]:bounds[i + 1]].tolist() == plain_ids(text), repr(text)
 
 
+def test_strings_of_special_tokens_become_those_tokens():
+    texts = ["end <|endoftext|> x", "a<|endof", "text|>b", "<|endoftext|><|endoftext|>\n<|endoftext|"]
+    ids, bounds = encoder(tokenizer_path()).encode(pa.array(texts))
+    assert ids[:bounds[1]].tolist() == [437, 220, 50256, 2124]
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [plain_ids(t) for t in texts]
+
+
 def documents(spark):
     return spark.createDataFrame([(len(TEXTS) - i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
 
