@@ -25,6 +25,7 @@ per block.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ from segmentry.llm.shared import checkpointed
 ROUNDS = 2
 BLOCK_DOCUMENTS = 400
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PLACES = np.uint64((1 << 28) - 1)  # low bits of a name that give way to its index
 
 _WINDOWS = "block long, doc long, start long, settled long, hash_a long, hash_b long"
@@ -205,6 +207,17 @@ def _windows_of(window: int):
     return run
 
 
+def _without(text: str, removed: np.ndarray) -> str:
+    """The text less its removed words and the white space between them."""
+    at = [m.span() for m in _WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], removed, [0]])))
+    kept, done = [], 0
+    for first, last in edges.reshape(-1, 2):
+        kept.append(text[done:at[first][0]])
+        done = at[last - 1][1]
+    return "".join([*kept, text[done:]])
+
+
 def _cut(window: int, keep_layout: bool):
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
         block = _Block(docs, found)
@@ -216,9 +229,11 @@ def _cut(window: int, keep_layout: bool):
         removed = np.cumsum(change)[:total] > 0
         removed |= (block.copy & (np.diff(bounds) >= window))[block.text_of]
         counts = np.diff(np.concatenate([[0], np.cumsum(removed)])[bounds])
-        texts = block.words.join(~removed).cast(pa.string())
         if keep_layout:
-            texts = pc.if_else(pa.array(counts > 0), texts, pa.concat_arrays(block.texts.chunks))
+            texts = pa.array([_without(text, removed[a:b]) if n else text for text, a, b, n in zip(
+                block.texts.to_pylist(), bounds[:-1], bounds[1:], counts, strict=True)], pa.string())
+        else:
+            texts = block.words.join(~removed).cast(pa.string())
         return pa.table({"doc_id": block.ids, "text": texts,
                          "n_words": np.diff(bounds), "n_removed": counts})
     return run
@@ -233,7 +248,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
     earlier: in a document with a smaller id, or earlier in the same document.
     Words are what ASCII white space separates. Returns ``doc_id``, ``text``
     (the words kept, joined by one space), ``n_words`` and ``n_removed``.
-    With ``keep_layout``, a text that loses nothing keeps its white space.
+    With ``keep_layout``, passages are cut out of the text as it is, and all
+    white space around them stays.
 
     Null texts have no words and come back empty. Rows without an id are left
     out; of rows that repeat an id, the one with the smallest text counts.

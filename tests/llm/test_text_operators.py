@@ -62,6 +62,14 @@ def test_untouched_texts_keep_their_layout(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: "a\n b", 2: passage(0, 20), 3: ""}
 
 
+def test_texts_keep_their_layout_around_removed_passages(spark):
+    code = "def f(x):\n    return  x\n\n"
+    rows = [(1, passage(0, 20)), (2, f"{code}{passage(0, 20)}\n\t- é list\n{passage(0, 12)}\n"), (3, f" {passage(5, 12)} ")]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 10, keep_layout=True)
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == {
+        1: (passage(0, 20), 0), 2: (f"{code}\n\t- é list\n\n", 32), 3: ("  ", 12)}
+
+
 def jaccard_groups(rows, size, percent):
     sets = {}
     for i, text in rows:
