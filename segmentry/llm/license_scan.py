@@ -5,11 +5,13 @@ for. Windows and templates get MinHash signatures over five-word shingles, cut
 into bands; a template is a candidate for a window when any band is equal. With
 64 bands of 2 values, a window that holds four fifths of a template's shingles
 misses it less than once in a million times. Candidates are then confirmed by
-the exact share of the template's shingles in the window.
+the exact share of the template's shingles in the window, and by the words that
+tell one license or version from another, which must all be there.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,26 +27,57 @@ BANDS, ROWS = 64, 2
 _NORMAL = W.byte_table(lower=True, alphanumeric=True)
 _SEEDS = W.mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 
-# Notices by which authors put a text under a license.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+_GNU = {"GPL-2.0": "GNU General Public License, version 2", "GPL-3.0": "GNU General Public License, version 3",
+        "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+        "LGPL-3.0": "GNU Lesser General Public License, version 3", "AGPL-3.0": "GNU Affero General Public License, version 3"}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _gnu_header(name: str) -> str:
+    title, _, version = name.partition(", ")
+    return ("This program is free software: you can redistribute it and/or modify it under the terms of {the " + title
+            + "} as published by the {Free Software Foundation, either " + version + "} of the License")
+
+
+# Notices by which authors put a text under a license, in one or more wordings.
+# Words in braces, five at least, must be found exactly.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
+    "Apache-2.0": "Licensed under the {Apache License, Version 2.0}.",
     "Apache-2.0 header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in"
         " compliance with the License. You may obtain a copy of the License at"),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
         " that the following conditions are met"),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.", "This work is marked with CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"),
     "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation"),
-    "MIT": "Released under the MIT License.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of {the GNU General"
+        " Public License} as published by the Free Software Foundation"),
+    "ISC": ("Released under the ISC License.", "Licensed under the ISC License.", "Distributed under the ISC License."),
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, {provided that the above copyright notice} and this permission notice appear in all copies"),
+    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "Distributed under the MIT License.",
+            "terms of the MIT License"),
     "MIT text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction"),
+    "MPL-1.1": "The contents of this file are subject to the {Mozilla Public License Version 1.1}",
+    "MPL-2.0": "Licensed under the {Mozilla Public License, version 2.0}.",
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
 }
+TEMPLATES |= {key: f"This work is licensed under the {{{name}}}." for key, name in _GNU.items()}
+TEMPLATES |= {f"{key} header": _gnu_header(name) for key, name in _GNU.items()}
+TEMPLATES |= {
+    f"CC-{code}-{version}": (
+        f"This work is licensed under a {{Creative Commons {name} {version}}} {area} License.",
+        f"{{Licensed under CC {code} {version}}}.")
+    for code, name in _CREATIVE_COMMONS.items() for version, area in (("3.0", "Unported"), ("4.0", "International"))}
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,35 +97,42 @@ def signature(hashes: np.ndarray) -> list[tuple[int, int, int]]:
 class Templates:
     """Templates by band, and the window lengths that fit them."""
 
-    def __init__(self, texts: dict[str, str]) -> None:
-        hashes, bounds = shingles(pa.array(list(texts.values()), pa.string()))
-        self.sets = {name: np.unique(hashes[a:b]) for name, a, b in
-                     zip(texts, bounds[:-1], bounds[1:], strict=True) if b > a}
+    def __init__(self, texts: dict[str, str | tuple[str, ...]]) -> None:
+        wordings = [(name, x) for name, held in texts.items() for x in ([held] if isinstance(held, str) else held)]
+        hashes, bounds = shingles(pa.array([x for _, x in wordings], pa.string()))
+        self.names = [name for name, _ in wordings]
+        self.sets = {k: np.unique(hashes[a:b]) for k, (a, b) in
+                     enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a}
+        self.exact = [shingles(pa.array(re.findall(r"{(.*?)}", x), pa.string()))[0] for _, x in wordings]
         self.known = np.unique(hashes)
         self.bands = defaultdict(set)
-        for name, held in self.sets.items():
+        for k, held in self.sets.items():
             for band in signature(held):
-                self.bands[band].add(name)
-        self.sizes = sorted({len(x) for x in self.sets.values()})
+                self.bands[band].add(k)
+        self.sizes = {size: np.unique(np.concatenate([x for x in self.sets.values() if len(x) == size]))
+                      for size in sorted({len(x) for x in self.sets.values()})}
 
     def search(self, hashes: np.ndarray, least: float) -> Iterator[tuple[str, int, int, float]]:
         """Template, first and last shingle and share found, of every match in a text."""
-        known = np.flatnonzero(np.isin(hashes, self.known))
+        hits = np.flatnonzero(np.isin(hashes, self.known))
         best: dict[tuple[str, int], tuple[float, int]] = {}
-        for size in self.sizes:
+        for size, held in self.sizes.items():
+            known = hits[np.isin(hashes[hits], held)]
+            if len(known) < least * size:
+                continue
             step = max(1, size // 4)
             length = size + 2 * step
             # Windows without a single shingle of a template need no signature.
             begins = np.unique(np.maximum((known[:, None] // step - np.arange(length // step + 1)) * step, 0))
             for begin in begins:
                 window = hashes[begin:begin + length]
-                for name in set().union(*(self.bands.get(x, ()) for x in signature(window))):
-                    if len(self.sets[name]) != size:
+                for k in set().union(*(self.bands.get(x, ()) for x in signature(window))):
+                    if len(self.sets[k]) != size or not np.isin(self.exact[k], window).all():
                         continue
-                    at = np.flatnonzero(np.isin(window, self.sets[name]))
+                    at = np.flatnonzero(np.isin(window, self.sets[k]))
                     share = len(np.unique(window[at])) / size
                     if share >= least:
-                        key = (name, int(begin + at[0]))
+                        key = (self.names[k], int(begin + at[0]))
                         best[key] = max(best.get(key, (0, 0)), (share, int(begin + at[-1])))
         done: dict[str, int] = {}
         for (name, first), (share, last) in sorted(best.items(), key=lambda x: (x[0][1], -x[1][0])):
@@ -101,7 +141,7 @@ class Templates:
                 yield name, first, last, share
 
 
-def _search(templates: dict[str, str], least: float):
+def _search(templates: dict[str, str | tuple[str, ...]], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Templates(templates)
         for batch in batches:
@@ -120,12 +160,13 @@ def _search(templates: dict[str, str], least: float):
     return run
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8,
+def find_licenses(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] | None = None, least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License notices in texts: ``doc_id``, ``license``, ``start_word``, ``end_word``, ``share``.
 
     A notice is found where a window holds at least the share ``least`` of its
-    template's shingles. Words are runs of letters and digits. Overlapping finds
+    template's shingles, and all words that the template has in braces. A
+    template may have several wordings. Words are runs of letters and digits. Overlapping finds
     of one template count once, different templates each. Null and short texts
     have no finds; every row is searched by itself.
     """

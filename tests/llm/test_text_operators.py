@@ -134,6 +134,23 @@ def test_licenses_are_found_once_and_in_place(spark):
     assert {r.doc_id for r in got} == {1, 2, 5}
 
 
+@pytest.mark.parametrize(("notice", "names"), [
+    ("This work is licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+    ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+    ("This work is licensed under the GNU General Public License, version 9", set()),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1", {"LGPL-2.1"}),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+     " Public License as published by the Free Software Foundation; either version 3 of the License", {"LGPL-3.0 header"}),
+    ("Licensed under the MIT License", {"MIT"}), ("Licensed under the ISC license", {"ISC"}),
+    ("Licensed under the Mozilla Public License, version 2.0", {"MPL-2.0"}), ("Licensed under CC0 1.0", {"CC0-1.0"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+    ("Licensed under CC BY-NC 4.0.", {"CC-BY-NC-4.0"}), ("Licensed under the Apache License, Version 1.1", set())])
+def test_licenses_are_told_apart_by_name_and_version(notice, names):
+    held = license_scan.Templates(license_scan.TEMPLATES)
+    hashes, _ = license_scan.shingles(pa.array([f"{passage(0, 9)} {notice} {passage(9, 9)}"]))
+    assert {name for name, *_ in held.search(hashes, 0.8)} == names
+
+
 def test_classifier_learns_words_it_can_generalise(spark):
     """Made-up labels: texts with the word "vile" are toxic."""
     rng = np.random.default_rng(0)
