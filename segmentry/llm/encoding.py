@@ -10,6 +10,7 @@ and looked up from then on.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KNOWN_CUTTINGS = 600_000  # kept per Python worker before starting afresh
+TEXTS_AT_ONCE = 200
 
 # A byte-level vocabulary writes each byte as a visible character: printable
 # Latin-1 as it is, the others in order from U+0100.
@@ -97,6 +99,16 @@ class Encoder:
         return self._ids[at], ends[bounds]
 
 
+def encoded_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int,
+                  ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of batches with the ids of their ``text``, ``end_id`` after each, and the bounds of each text's ids."""
+    code = encoder(path)
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            yield part, *close_texts(*code.encode(part["text"]), end_id)
+
+
 def close_texts(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with ``end_id`` after each text's, and the new bounds."""
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm import chat, decontamination, embedding_dedup, license_scan, ngram_join, packing, substring_dedup
-from segmentry.llm import token_files, toxicity
+from segmentry.llm import chat, decontamination, embedding_dedup, license_scan, ngram_join, packing, sequence_filling
+from segmentry.llm import substring_dedup, token_files, toxicity, vector_codes
+from segmentry.llm.shared import checkpointed
 from segmentry.session import new_work_dir
 
 
@@ -88,3 +91,19 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every license notice in the documents, and where it stands."""
     return license_scan.find_licenses(table(spark, sf_dir, "documents"))
+
+
+def filled_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document stands in as few training sequences of 1024 tokens as possible."""
+    return sequence_filling.fill_sequences(table(spark, sf_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Codes of all embeddings, with the error of each and of each label."""
+    found, books = vector_codes.compress(table(spark, sf_dir, "embeddings"))
+    found = checkpointed(found)
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
