@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.session import new_work_dir
 
 TAXONOMY_COLUMNS = ("app_l1_name", "app_l2_name", "app_l3_name", "lifestage_name")
 
@@ -40,8 +41,17 @@ def app_taxonomy(master: DataFrame, level: DataFrame, lifestage: DataFrame,
 
 def taxonomy_lookup(master: DataFrame, level: DataFrame, lifestage: DataFrame,
                     columns: Sequence[str]) -> DataFrame:
-    """Bundle -> names, restricted to bundles with a catalog row."""
-    return app_taxonomy(master, level, lifestage, columns).where(F.col("bundle").isNotNull())
+    """Bundle -> names, restricted to bundles with a catalog row.
+
+    The lookup is saved and read back. Spark then knows its true size, which it
+    vastly overrates for the joins behind it, and brings the lookup to the
+    records instead of shuffling all records by bundle.
+    """
+    spark = master.sparkSession
+    path = new_work_dir(spark, "taxonomy")
+    names = app_taxonomy(master, level, lifestage, columns).where(F.col("bundle").isNotNull())
+    names.coalesce(1).write.parquet(path)
+    return spark.read.schema(names.schema).parquet(path)
 
 
 def records(df: DataFrame, array: str, fields: Sequence[str],

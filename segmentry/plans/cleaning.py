@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from segmentry.functions.columns import array_of
 from segmentry.session import output_target
-from segmentry.sources.sinks import write_partitioned
+from segmentry.sources.schemas import schema_of
 from segmentry.sources.tables import Tables
+from segmentry.sources.versions import publish, read_published
 
 # Advertising id of every device with ad tracking switched off.
 SHARED_ID = "00000000-0000-0000-0000-000000000000"
+CLEANED_KEYS = ("status", "period")
 STATUSES = ("accepted", "no_id", "shared_id", "repeat")
 
 
@@ -32,18 +35,24 @@ def with_status(activity: DataFrame) -> DataFrame:
         *activity.columns, F.when(F.col("copy") == 0, "accepted").otherwise("repeat").alias("status")))
 
 
+def saved_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All activity rows as last cleaned, each with its ``status``."""
+    schema = StructType([*schema_of("activity").fields, StructField("status", StringType())])
+    return read_published(spark, path, schema, CLEANED_KEYS)
+
+
 def activity_snapshot_cleaning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows and devices per month and status, after saving the cleaned rows.
 
-    All rows are saved once, in folders by status and then month, under
-    ``out`` (else the session's output folder): ``status=accepted`` is the
-    clean table, the other folders hold what was set aside.
+    All rows are saved once, partitioned by status and month, under ``out``
+    (else the session's output folder; see ``sources.versions``): the clean
+    table has status 'accepted', the other partitions hold what was set aside.
+    ``saved_rows`` reads them back.
     """
     activity = Tables(spark, root).activity
-    labelled = with_status(activity)
     target = out or output_target(spark, "activity_snapshot_cleaning")
-    write_partitioned(labelled, target, ["status", "period"], whole=True)
-    saved = spark.read.schema(labelled.schema).parquet(target)
+    publish(with_status(activity), target, CLEANED_KEYS)
+    saved = saved_rows(spark, target)
     counts = saved.groupBy("period", "status").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ifa").alias("devices"))
     frame = activity.select("period").distinct().select(

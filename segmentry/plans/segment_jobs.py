@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from segmentry.operators.enrich import taxonomy_lookup
 from segmentry.operators import segments as ops
@@ -18,8 +19,11 @@ from segmentry.plans.defaults import (ADULT_18_49, AGE_BANDS, CARRIERS, CITY, FO
                                       LISTED_HANDSET_PREFIXES, NO_CARRIER, PREMIUM_PRICE,
                                       SECOND_CITY, WORKING_ADULTS)
 from segmentry.session import output_target
-from segmentry.sources.sinks import KEEP_SPACES, write_parquet, write_partitioned
+from segmentry.sources.sinks import KEEP_SPACES, write_parquet
 from segmentry.sources.tables import Tables, month_range
+from segmentry.sources.versions import publish, read_published
+
+CARRIER_KEYS = ("carrier", "period")
 
 
 def _target(spark, out, name):
@@ -32,21 +36,29 @@ def carrier_segments_monthly(spark: SparkSession, root: str,
                              out: str | None = None) -> DataFrame:
     """Every carrier's monthly user segment ``(carrier, period, ifa)``.
 
-    Saved partitioned by carrier and period; a rerun for some periods
-    replaces only those partitions, and a run stopped part-way leaves the
-    target as it was, so restarting gives the same partitions as an
-    uninterrupted run.
+    Saved partitioned by carrier and period (see ``sources.versions``); a
+    rerun for some periods or carriers replaces only their partitions, those
+    left without members included. A run stopped part-way leaves the saved
+    segments as they were, so restarting gives the same partitions as an
+    uninterrupted run. ``saved_segments`` reads them back.
     """
     t = Tables(spark, root)
     seg = ops.carrier_segments(t.activity, carriers, periods=periods).select(
         "carrier", "period", "ifa")
     target = _target(spark, out, "carrier_segments_monthly")
-    if target is not None:
-        write_partitioned(seg, target, ["carrier", "period"],
-                          whole=periods is None and set(CARRIERS) <= set(carriers))
+    covers = None if set(CARRIERS) <= set(carriers) else F.col("carrier").isin(list(carriers))
+    if periods is not None:
+        months = F.col("period").isin(list(periods))
+        covers = months if covers is None else covers & months
+    publish(seg, target, CARRIER_KEYS, covers)
     return seg
 
 
+def saved_segments(spark: SparkSession, path: str, keys: Sequence[str] = CARRIER_KEYS) -> DataFrame:
+    """Segments as last saved by a job of this module: their keys and ``ifa``."""
+    return read_published(spark, path, StructType([StructField(c, StringType()) for c in (*keys, "ifa")]), keys)
+
+
 def fourg_carrier_segments(spark: SparkSession, root: str,
                            carriers: Sequence[str] = CARRIERS, generation: str = "4G",
                            out: str | None = None) -> DataFrame:
@@ -58,8 +70,8 @@ def fourg_carrier_segments(spark: SparkSession, root: str,
                               lambda e: e["req_con_type_desc"] == generation)
     seg = seg.select("carrier", "period", "ifa")
     target = _target(spark, out, "fourg_carrier_segments")
-    if target is not None:
-        write_partitioned(seg, target, ["carrier", "period"], whole=set(CARRIERS) <= set(carriers))
+    publish(seg, target, CARRIER_KEYS,
+            None if set(CARRIERS) <= set(carriers) else F.col("carrier").isin(list(carriers)))
     return seg
 
 
@@ -98,12 +110,11 @@ def age_band_segments(spark: SparkSession, root: str, bands: Sequence[str] = AGE
                       out: str | None = None) -> DataFrame:
     """Age-band segments from predictions pooled over several months; a
     device predicted in two bands appears under both. Saved as Parquet,
-    one folder per band."""
+    one partition per band."""
     t = Tables(spark, root)
     seg = ops.band_segments(t.demographics, bands, periods=month_range(start, end))
     target = _target(spark, out, "age_band_segments")
-    if target is not None:
-        write_partitioned(seg, target, ["band"], whole=set(AGE_BANDS) <= set(bands))
+    publish(seg, target, ["band"], None if set(AGE_BANDS) <= set(bands) else F.col("band").isin(list(bands)))
     return seg
 
 

@@ -28,15 +28,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str],
-                      fmt: str = "parquet", whole: bool = False) -> None:
+                      fmt: str = "parquet") -> None:
     """Save one folder per value of ``keys``.
 
     Rerunning with a subset of the keys replaces only those folders and
-    leaves the rest as they were. With ``whole``, ``df`` is all there is to
-    save, and folders of values that no longer occur go too.
+    leaves the rest as they were, folders of values that no longer occur
+    included. Where those must go, publish the table (``sources.versions``).
     """
     (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "static" if whole else "dynamic")
+       .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys)
        .format(fmt)
        .save(path))

@@ -36,7 +36,7 @@ def test_cleaning_keeps_one_of_equal_rows_and_is_stable(spark, scratch_dir):
     got = {r.status: (r.n_rows, r.devices)
            for r in cleaning.activity_snapshot_cleaning(spark, root, out).collect()}
     assert got == {"accepted": (2, 1), "repeat": (2, 1), "no_id": (2, 0), "shared_id": (1, 1)}
-    accepted = spark.read.parquet(os.path.join(out, "status=accepted"))
+    accepted = cleaning.saved_rows(spark, out).where("status = 'accepted'").drop("status")
     again = cleaning.with_status(accepted).groupBy("status").count().collect()
     assert [tuple(r) for r in again] == [("accepted", 2)]
 

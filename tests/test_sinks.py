@@ -15,23 +15,25 @@ from segmentry.sources.tables import (load_segment, read_csv, read_dataset, scan
                                       scan_history, scan_month)
 from tests.oracle import normalise
 
-SEGMENT_SCHEMA = "ifa string, carrier string, period string"
-
 
 def _read_segments(spark, path):
-    return spark.read.schema(SEGMENT_SCHEMA).parquet(path).select("carrier", "period", "ifa")
+    return segment_jobs.saved_segments(spark, path)
+
+
+def _partitions(spark, path):
+    return {tuple(r) for r in _read_segments(spark, path).select("carrier", "period").distinct().collect()}
 
 
 def test_carrier_segments_rerun_replaces_only_its_periods(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "segments")
     full = segment_jobs.carrier_segments_monthly(spark, sf001, out=out)
     assert normalise(_read_segments(spark, out).collect()) == normalise(full.collect())
-    before = {p for p in os.listdir(out) if p.startswith("carrier=")}
+    before = _partitions(spark, out)
     # Rerun two months only: other partitions stay, these two are replaced.
     part = segment_jobs.carrier_segments_monthly(spark, sf001, periods=["202101", "202102"],
                                                  out=out)
     assert part.select("period").distinct().count() == 2
-    assert {p for p in os.listdir(out) if p.startswith("carrier=")} == before
+    assert _partitions(spark, out) == before
     assert normalise(_read_segments(spark, out).collect()) == normalise(full.collect())
 
 
@@ -42,10 +44,7 @@ def test_restarted_segment_run_leaves_same_partitions(spark, sf001, scratch_dir)
     segment_jobs.carrier_segments_monthly(spark, sf001, periods=["202103"], out=twice)
     segment_jobs.carrier_segments_monthly(spark, sf001, out=twice)
 
-    def layout(root):
-        return sorted(os.path.relpath(d, root) for d in glob.glob(f"{root}/carrier=*/period=*"))
-
-    assert layout(once) == layout(twice)
+    assert _partitions(spark, once) == _partitions(spark, twice)
     assert normalise(_read_segments(spark, once).collect()) == \
         normalise(_read_segments(spark, twice).collect())
 
