@@ -20,6 +20,7 @@ from tokenizers import AddedToken, Tokenizer
 from segmentry.llm.encoding import tokenizer_path
 
 START, BREAK, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+ROWS_AT_ONCE = 100
 _TURN = re.compile(re.escape(START) + "(.*?)" + re.escape(BREAK) + "(.*?)" + re.escape(END), re.DOTALL)
 _FORMATTED = ("conv_id long, formatted string, token_ids array<int>, token_starts array<int>,"
               " token_ends array<int>, loss array<boolean>")
@@ -69,8 +70,8 @@ def _format(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
         for whole in batches:
-            for begin in range(0, whole.num_rows, 200):
-                batch = whole.slice(begin, 200)
+            for begin in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(begin, ROWS_AT_ONCE)
                 rendered = [render(turns) for turns in batch["turns"].to_pylist()]
                 coded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
                 rows = []

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,20 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KNOWN_CUTTINGS = 600_000  # kept per Python worker before starting afresh
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 1000  # texts that share one look-up of their distinct cuttings
 
 # A byte-level vocabulary writes each byte as a visible character: printable
 # Latin-1 as it is, the others in order from U+0100.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _VISIBLE = dict(zip((b for b in range(256) if b not in _PRINTABLE), map(chr, range(256, 512)), strict=False))
 
+
+
+def _visible(word: str) -> str:
+    """A word as the vocabulary writes it; in ASCII words only the space differs."""
+    return word.replace(" ", _VISIBLE[32]) if word.isascii() else word.encode().decode("latin-1").translate(_VISIBLE)
+
+
 # First bytes of the characters outside ASCII that include white space.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -67,15 +75,15 @@ class Encoder:
         rest = iter(self.tokenizer.encode_batch_fast(
             [x for x, word in zip(new, words, strict=True) if not word], add_special_tokens=False))
         merge = self.tokenizer.model.tokenize
-        coded = [[t.id for t in merge(x.encode().decode("latin-1").translate(_VISIBLE))] if word
-                 else next(rest).ids for x, word in zip(new, words, strict=True)]
+        coded = [[t.id for t in merge(_visible(x))] if word else next(rest).ids
+                 for x, word in zip(new, words, strict=True)]
         n = len(self._rows)
         ends = self._bounds[n] + np.cumsum([len(x) for x in coded])
         if n + len(new) >= len(self._bounds):
             self._bounds = np.resize(self._bounds, 2 * (n + len(new)))
         if ends[-1] > len(self._ids):
             self._ids = np.resize(self._ids, 2 * ends[-1])
-        self._ids[self._bounds[n]:ends[-1]] = np.concatenate([np.asarray(x, np.uint32) for x in coded])
+        self._ids[self._bounds[n]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.uint32)
         self._bounds[n + 1:n + 1 + len(new)] = ends
         self._rows.update(zip(new, range(n, n + len(new)), strict=True))
 

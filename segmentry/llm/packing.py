@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.encoding import close_texts, encoder, id_bytes, tokenizer_path
+from segmentry.llm.encoding import encoded_texts, id_bytes, tokenizer_path
 
 LENGTH = 1024
 SHARD_TOKENS = 4_000_000
@@ -142,18 +142,15 @@ def _pack_shards(path: str, end_id: int, length: int, shard_tokens: int):
         }), first + int(sequence.max()) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, held, total = encoder(path), [], 0
+        held, total = [], 0
         first = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                ids, bounds = close_texts(*code.encode(part["text"]), end_id)
-                held.append((part["doc_id"].to_pylist(), ids, np.diff(bounds)))
-                total += len(ids)
-                if total >= shard_tokens:
-                    table, first = shard(held, first)
-                    yield from table.to_batches(max_chunksize=10_000)
-                    held, total = [], 0
+        for part, ids, bounds in encoded_texts(batches, path, end_id):
+            held.append((part["doc_id"].to_pylist(), ids, np.diff(bounds)))
+            total += len(ids)
+            if total >= shard_tokens:
+                table, first = shard(held, first)
+                yield from table.to_batches(max_chunksize=10_000)
+                held, total = [], 0
         if held:
             yield from shard(held, first)[0].to_batches(max_chunksize=10_000)
     return run

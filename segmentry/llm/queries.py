@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,17 @@ def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _read_back(batches):
     for batch in batches:
-        for row in batch.to_pylist():
-            turns = chat.parse(row["formatted"])
-            texts = "".join(chat.loss_texts(*(row[k] for k in ("formatted", "token_starts", "token_ends", "loss"))))
+        for at in range(batch.num_rows):
+            row = {name: batch[name][at] for name in batch.schema.names}
+            formatted = row["formatted"].as_py()
+            turns = chat.parse(formatted)
+            marks = (np.asarray(row[k].values) for k in ("token_starts", "token_ends"))
+            loss = row["loss"].values.to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_pylist([{
-                "conv_id": row["conv_id"], "n_turns": len(turns), "loss_text": texts,
+                "conv_id": row["conv_id"].as_py(), "n_turns": len(turns),
+                "loss_text": "".join(chat.loss_texts(formatted, *marks, loss)),
                 "turns_text": "".join(f"{role}\n{text}\n" for role, text in turns),
-                "formatted_chars": len(row["formatted"])}])
+                "formatted_chars": len(formatted)}])
 
 
 def formatted_chats(turns: DataFrame) -> DataFrame:

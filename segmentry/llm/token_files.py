@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from segmentry.llm.encoding import close_texts, encoder, id_bytes, tokenizer_path
+from segmentry.llm.encoding import encoded_texts, id_bytes, tokenizer_path
 
 SEGMENT_TOKENS = 2_000_000
 
@@ -36,17 +36,17 @@ _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ids by rank, control bytes and data bytes."""
-    distinct, coded, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    ranks = rank[coded].astype("<u4")
+    counts = np.bincount(ids)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.empty(len(counts), "<u4")
+    rank[by_rank] = np.arange(len(by_rank))
+    ranks = rank[ids]
     sizes = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     control = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     control[:len(ids)] = sizes - 1
     control = (control.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < sizes[:, None]]
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return by_rank.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def unpack(ids_by_rank: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -72,16 +72,13 @@ def _write_segments(path: str, end_id: int, segment_tokens: int):
             "ids_by_rank": [table], "control": [control], "data": [data]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, held, total, number = encoder(path), [], 0, 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                ids, bounds = close_texts(*code.encode(part["text"]), end_id)
-                held.append((part["doc_id"].to_pylist(), ids, np.diff(bounds)))
-                total += len(ids)
-                if total >= segment_tokens:
-                    yield segment(number, held)
-                    held, total, number = [], 0, number + 1
+        held, total, number = [], 0, 0
+        for part, ids, bounds in encoded_texts(batches, path, end_id):
+            held.append((part["doc_id"].to_pylist(), ids, np.diff(bounds)))
+            total += len(ids)
+            if total >= segment_tokens:
+                yield segment(number, held)
+                held, total, number = [], 0, number + 1
         if held:
             yield segment(number, held)
     return run

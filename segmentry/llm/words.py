@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+BYTES_AT_ONCE = 1 << 20  # of words hashed together; running sums take 40 times the memory
+
 _LOWER = bytes(range(ord("A"), ord("Z") + 1))
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64)
 _INVERSES = np.array([pow(int(m), -1, 1 << 64) for m in _MULTIPLIERS], np.uint64)
@@ -62,7 +64,14 @@ class Words:
         offsets = np.frombuffer(offsets, np.int64)[self.words.offset:][:len(self.words) + 1]
         data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
         offsets = offsets - offsets[0]
-        return Spans(_BYTES[lane][data], lane).of(offsets[:-1], offsets[1:])
+        found, begin = np.empty(len(self.words), np.uint64), 0
+        while begin < len(found):
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + BYTES_AT_ONCE, "right")) - 1)
+            part = offsets[begin:end + 1] - offsets[begin]
+            spans = Spans(_BYTES[lane][data[offsets[begin]:offsets[end]]], lane)
+            found[begin:end] = spans.of(part[:-1], part[1:])
+            begin = end
+        return found
 
     def text_of(self) -> np.ndarray:
         """Index of the text that each word belongs to."""
