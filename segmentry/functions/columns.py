@@ -81,3 +81,7 @@ def yes_no(flag: Column) -> Column:
 def array_of(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
+
+def month_number(period: str | Column) -> Column:
+    """Months since year 0 of a 'yyyyMM' period, so that neighbours differ by one."""
+    return F.substring(period, 1, 4).cast("int") * 12 + F.substring(period, 5, 2).cast("int")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentry.plans import campaign
 from segmentry.plans import carrier_profiles as cp
 from segmentry.plans import churn
+from segmentry.plans import churn_model
 from segmentry.plans import cleaning
 from segmentry.plans import drilldown as dd
 from segmentry.plans import geo
@@ -104,6 +105,7 @@ JOBS: dict[str, Job] = {
     "carrier_switching": net.carrier_switching,
     "activity_snapshot_cleaning": cleaning.activity_snapshot_cleaning,
     "gamer_quarter_profile": reports.gamer_quarter_profile,
+    "churn_scores": churn_model.churn_scores,
     "activity_month_scan": scans.activity_month_scan,
     "daily_range_scan": scans.daily_range_scan,
     "pooled_months_scan": scans.pooled_months_scan,

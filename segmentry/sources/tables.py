@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentry.sources.schemas import schema_of
 
@@ -128,11 +129,42 @@ def scan_history(spark: SparkSession, root: str, name: str,
     return df if country is None else df.where(F.col("country") == country)
 
 
+def scan_folders(spark: SparkSession, folders: str, name: str,
+                 levels: Sequence[str] = ("country", "period")) -> DataFrame:
+    """A dataset kept in plain folders, ``folders`` being a wildcard that matches them.
+
+    The files hold no column of ``levels``; their values are the names of the
+    innermost folders, in this order. Filters on them skip whole files. Columns
+    that some files lack are null there.
+    """
+    schema = StructType([f for f in schema_of(name) if f.name not in levels])
+    names = F.split(F.col("_metadata.file_path"), "/")
+    found = spark.read.schema(schema).parquet(folders)
+    return found.select("*", *(F.element_at(names, at - len(levels) - 1).alias(level) for at, level in enumerate(levels)))
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A header CSV, file or glob, with every column read as declared."""
     return spark.read.csv(path, header=True, schema=schema)
 
 
+# Stands for a quoted empty field while a file is read; a private-use character that no text holds.
+_QUOTED_EMPTY = "\ue000"
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A header CSV of text columns with every value as delivered.
+
+    Outer spaces, doubled quotes, backslashes and line breaks inside quotes all
+    stay. An empty field is null, a quoted empty one the empty string. Each
+    file is read by one task, since a quoted line break cannot be told from the
+    end of a row by looking at part of a file.
+    """
+    rows = spark.read.csv(path, header=True, schema=schema, multiLine=True, escape='"', emptyValue=_QUOTED_EMPTY,
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST")
+    return rows.select(*(F.when(F.col(c) == _QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c) for c in rows.columns))
+
+
 def load_segment(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read back a saved id list written as Parquet or header CSV.
 

@@ -14,10 +14,10 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -37,6 +37,18 @@ def test_top_categories_prunes_nested_fields_and_broadcasts_taxonomy(spark, sf00
     assert "BroadcastHashJoin" in text
 
 
+def test_taxonomy_comes_to_the_records(spark, sf001):
+    """Also where neither side of the segment join is small enough to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        text = plan(carrier_profiles.top_categories(spark, sf001), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in text.splitlines() if "Join" in line and "bundle" in line]
+    assert joins and all("BroadcastHashJoin" in line and "BuildRight" in line for line in joins)
+
+
 def test_period_filter_reaches_the_scan(spark, sf0001):
     text = plan(scans.activity_month_scan(spark, sf0001))
     assert "PushedFilters: [IsNotNull(country), IsNotNull(period), EqualTo(country,QZ), " \
