@@ -84,7 +84,10 @@ def category_app_stats(activity: DataFrame, lookup: DataFrame, match_columns: Se
 def drill_apps(members: DataFrame, chosen: DataFrame, stats: DataFrame, keys: Sequence[str],
                name: str, k: int | None, with_usage: bool,
                sets: DataFrame | None = None) -> DataFrame:
-    """Apps by reach (and mean requests) inside each chosen category."""
+    """Apps by reach (and mean requests) inside each chosen category.
+
+    A member with ``copies`` weighs that much in the mean.
+    """
     if sets is not None:
         joined = (sets.join(stats, ["period", "ifa"])
                   .withColumn(keys[0], F.explode("segments_")).drop("segments_"))
@@ -93,7 +96,8 @@ def drill_apps(members: DataFrame, chosen: DataFrame, stats: DataFrame, keys: Se
     joined = joined.join(F.broadcast(chosen), [*keys, name])
     aggs = [F.count(F.lit(1)).alias("reach")]
     if with_usage:
-        aggs.append((F.sum("brq_sum") / F.sum("brq_n")).alias("avg_requests"))
+        weight = F.col("copies") if "copies" in joined.columns else F.lit(1)
+        aggs.append((F.sum(F.col("brq_sum") * weight) / F.sum(F.col("brq_n") * weight)).alias("avg_requests"))
     counts = joined.groupBy(*keys, name, f"{name}_rank", "asn").agg(*aggs)
     return top_by_reach(counts, [*keys, name], ["asn"], k)
 
@@ -104,7 +108,8 @@ def category_drilldown(activity: DataFrame, lookup: DataFrame, members: DataFram
     """Top apps inside the categories ranked ``skip+1..skip+take``; an app
     belongs to a category when its category **or** genre has that name.
 
-    ``lookup`` must carry ``app_l1_name`` and ``app_l2_name``.
+    ``lookup`` must carry ``app_l1_name`` and ``app_l2_name``. If ``members``
+    has ``copies``, means weigh each member by it; reach stays distinct.
     Output: ``*keys, category, category_rank, asn, reach, [avg_requests], rank``.
     """
     sets = member_sets(members, keys)
@@ -113,7 +118,9 @@ def category_drilldown(activity: DataFrame, lookup: DataFrame, members: DataFram
                                sets)
     stats = category_app_stats(activity, lookup, ["app_l1_name", "app_l2_name"], chosen,
                                "category", with_usage)
-    out = drill_apps(members, chosen, stats, keys, "category", k, with_usage, sets)
+    # Per-device sets cannot carry a member's copies.
+    out = drill_apps(members, chosen, stats, keys, "category", k, with_usage,
+                     None if "copies" in members.columns else sets)
     cols: list[str | Column] = [*keys, "category", F.col("category_rank").cast("int"), "asn",
                                 "reach"]
     if with_usage:

@@ -32,17 +32,27 @@ def _periods(df: DataFrame, periods: Sequence[str] | None) -> DataFrame:
 
 def carrier_segments(df: DataFrame, carriers: Sequence[str], array: str = "connection",
                      field: str = "req_carrier_name",
-                     periods: Sequence[str] | None = None) -> DataFrame:
+                     periods: Sequence[str] | None = None, distinct: bool = True) -> DataFrame:
     """``(carrier, period, ifa)``: devices with a record naming the carrier.
 
     Names compare exactly (case and spaces matter). A device seen on two
-    carriers in a month belongs to both segments.
+    carriers in a month belongs to both segments. Without ``distinct`` each
+    member also has ``copies``, the number of its rows that name the carrier.
     """
     wanted = array_of(carriers)
     names = F.filter(F.col(f"{array}.{field}"), lambda x: F.array_contains(wanted, x))
-    return (_periods(_known(df), periods)
-            .select(F.explode(F.array_distinct(names)).alias("carrier"), "period", "ifa")
-            .distinct())
+    rows = _periods(_known(df), periods).select(
+        F.explode(F.array_distinct(names)).alias("carrier"), "period", "ifa")
+    return rows.distinct() if distinct else with_copies(rows)
+
+
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Each different row once, with the number of ``copies`` there are.
+
+    Statistics weighted by it equal those over a join with the repeated rows,
+    while every device still sends one row.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def record_segments(df: DataFrame, carriers: Sequence[str], condition,
@@ -120,13 +130,14 @@ def handset_segment(affluence: DataFrame, prefixes: Sequence[str],
             .select("ifa", "device_name").distinct())
 
 
-def list_segment(lst: DataFrame, carriers: Sequence[str] | None = None) -> DataFrame:
+def list_segment(lst: DataFrame, carriers: Sequence[str] | None = None,
+                 distinct: bool = True) -> DataFrame:
     """``ifa`` named in an external list, optionally under given carriers
-    (exact spelling as in the list)."""
+    (exact spelling as in the list); without ``distinct`` with its ``copies``."""
     out = _known(lst)
     if carriers is not None:
         out = out.where(one_of("carrier", carriers))
-    return out.select("ifa").distinct()
+    return out.select("ifa").distinct() if distinct else with_copies(out.select("ifa"))
 
 
 def carrier_flags(df: DataFrame, flags: dict[str, Column],

@@ -26,9 +26,9 @@ SEG = ("carrier", "period")
 
 
 def carrier_members(t: Tables, carriers: Sequence[str] = CARRIERS,
-                    periods: Sequence[str] | None = None) -> DataFrame:
+                    periods: Sequence[str] | None = None, distinct: bool = True) -> DataFrame:
     """``(carrier, period, ifa)`` for every carrier's monthly segment."""
-    return carrier_segments(t.activity, carriers, periods=periods)
+    return carrier_segments(t.activity, carriers, periods=periods, distinct=distinct)
 
 
 def carrier_sets(t: Tables, carriers: Sequence[str] = CARRIERS) -> DataFrame:

@@ -187,27 +187,31 @@ def churn_carrier_period_flags(spark: SparkSession, root: str,
     return result
 
 
-def _target_usage(t: Tables, period: str) -> DataFrame:
-    """Per listed churner, app records of one month pre-aggregated."""
+def _target_usage(t: Tables, period: str, distinct: bool) -> tuple[DataFrame, DataFrame]:
+    """App records of one month, and the listed churners with how often each counts."""
     recs = app_records(t.activity.where((F.col("period") == period)
                                         & F.col("ifa").isNotNull()),
                        ["brq_count"], ["ifa"])
-    return recs, ops.list_segment(t.churn_list)
+    targets = ops.list_segment(t.churn_list, distinct=distinct)
+    return recs, targets.withColumn("copies", F.lit(1)) if distinct else targets
 
 
-def request_stats(spark: SparkSession, root: str, period: str = "202112") -> DataFrame:
+def request_stats(spark: SparkSession, root: str, period: str = "202112",
+                  distinct: bool = True) -> DataFrame:
     """Minimum, mean and maximum request count over listed churners' app
-    records of one month (a repeated activity row counts again)."""
+    records of one month (a repeated activity row counts again). Without
+    ``distinct`` a device's records count once for each of its list rows."""
     t = Tables(spark, root)
-    recs, targets = _target_usage(t, period)
+    recs, targets = _target_usage(t, period, distinct)
     per_device = (recs.groupBy("ifa")
                   .agg(F.min("brq_count").alias("lo"), F.max("brq_count").alias("hi"),
                        F.sum("brq_count").alias("total"), F.count("brq_count").alias("n")))
-    joined = per_device.join(targets, "ifa", "left_semi")
+    joined = per_device.join(targets, "ifa")
+    n = F.sum(F.col("n") * F.col("copies"))
     return joined.agg(F.min("lo").alias("min_requests"),
-                      (F.sum("total") / F.sum("n")).cast("double").alias("avg_requests"),
+                      (F.sum(F.col("total") * F.col("copies")) / n).cast("double").alias("avg_requests"),
                       F.max("hi").alias("max_requests"),
-                      F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"))
+                      F.coalesce(n, F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 # Open request-count bands (lower, upper): values on a bound are in no band.
@@ -215,11 +219,12 @@ REQUEST_BANDS = (("low_rows", 1, 500), ("mid_rows", 500, 1000), ("high_rows", 10
 
 
 def request_bands(spark: SparkSession, root: str, period: str = "202112",
-                  bands=REQUEST_BANDS) -> DataFrame:
+                  bands=REQUEST_BANDS, distinct: bool = True) -> DataFrame:
     """Listed churners' app records of one month counted in open
-    request-count bands; ``other_rows`` holds everything else."""
+    request-count bands; ``other_rows`` holds everything else. Without
+    ``distinct`` a device's records count once for each of its list rows."""
     t = Tables(spark, root)
-    recs, targets = _target_usage(t, period)
+    recs, targets = _target_usage(t, period, distinct)
     b = F.col("brq_count")
     conds = {name: (b > lo) & (b < hi) for name, lo, hi in bands}
     any_band = F.lit(False)
@@ -228,9 +233,9 @@ def request_bands(spark: SparkSession, root: str, period: str = "202112",
     per_device = recs.groupBy("ifa").agg(
         *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in conds.items()],
         F.count_if(~any_band).alias("other_rows"))
-    joined = per_device.join(targets, "ifa", "left_semi")
-    names = [*conds, "other_rows"]
-    return joined.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    joined = per_device.join(targets, "ifa")
+    return joined.agg(*[F.coalesce(F.sum(F.col(n) * F.col("copies")), F.lit(0)).cast("bigint").alias(n)
+                        for n in (*conds, "other_rows")])
 
 
 def _membership(sets: dict[str, DataFrame], counts: dict[str, DataFrame] | None = None) -> DataFrame:

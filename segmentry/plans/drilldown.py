@@ -29,17 +29,18 @@ def top_apps_by_category(spark: SparkSession, root: str, carriers: Sequence[str]
 
 
 def top_apps_with_usage(spark: SparkSession, root: str, carriers: Sequence[str] = CARRIERS,
-                        skip: int = 1, take: int = 5, k: int = 10) -> DataFrame:
+                        skip: int = 1, take: int = 5, k: int = 10, distinct: bool = True) -> DataFrame:
     """``top_apps_by_category`` with the mean request count of the matching
-    records beside each app, still ranked by reach."""
-    return _apps_by_category(spark, root, carriers, skip, take, k, with_usage=True)
+    records beside each app, still ranked by reach. Without ``distinct`` the
+    mean counts a device's records once for each of its rows on the carrier."""
+    return _apps_by_category(spark, root, carriers, skip, take, k, with_usage=True, distinct=distinct)
 
 
-def _apps_by_category(spark, root, carriers, skip, take, k, with_usage):
+def _apps_by_category(spark, root, carriers, skip, take, k, with_usage, distinct=True):
     t = Tables(spark, root)
     lookup = taxonomy_lookup(t.app_master, t.app_level, t.app_lifestage,
                              ["app_l1_name", "app_l2_name"])
-    return category_drilldown(t.activity, lookup, carrier_members(t, carriers), SEG,
+    return category_drilldown(t.activity, lookup, carrier_members(t, carriers, distinct=distinct), SEG,
                               skip, take, k, with_usage)
 
 

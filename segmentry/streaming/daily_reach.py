@@ -10,11 +10,19 @@ query resumes from the saved offsets without counting any row twice.
 The reach of the days a batch touched is then counted anew from all saved
 rows, which makes repeats and rows arriving late harmless. Only those days
 are replaced in the result table; other days stay readable throughout.
+
+Saved rows are merged as batches add up: every ``MERGE``-th batch also writes
+one folder for the last ``MERGE`` batches, every ``MERGE``-th of those one for
+the last ``MERGE`` such folders, and so on. Which folders hold everything up to
+a batch follows from its number alone, so readers open a few folders however
+many batches there were, and a replayed batch writes the same folders again.
+Merged folders may be deleted by hand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +36,38 @@ from segmentry.sources.sinks import write_partitioned
 from segmentry.sources.tables import dataset_path
 
 RESULT_SCHEMA = "period string, carrier string, reach bigint"
-HITS_SCHEMA = "carrier string, ifa string, batch bigint, period string"
+HITS_SCHEMA = "carrier string, ifa string, period string"
+MERGE = 16
+
+
+def merged_folders(batches: int, merge: int = MERGE) -> list[str]:
+    """The folders that together hold the first ``batches`` batches, largest first."""
+    folders, done, level = [], 0, 0
+    while merge ** (level + 1) <= batches:
+        level += 1
+    for k in range(level, -1, -1):
+        while done + merge ** k <= batches:
+            folders.append(f"level={k}/part={done // merge ** k}")
+            done += merge ** k
+    return folders
+
+
+def save_batch(hits: DataFrame, devices: str, batch: int, merge: int = MERGE) -> None:
+    """Save a batch's rows, and the merged folders that it completes."""
+    spark, level = hits.sparkSession, 0
+    hits.write.mode("overwrite").partitionBy("period").parquet(f"{devices}/level=0/part={batch}")
+    while (batch + 1) % merge ** (level + 1) == 0:
+        first = (batch + 1) // merge ** level - merge
+        parts = [f"{devices}/level={level}/part={first + k}" for k in range(merge)]
+        level += 1
+        (read_hits(spark, parts).distinct().write.mode("overwrite").partitionBy("period")
+         .parquet(f"{devices}/level={level}/part={(batch + 1) // merge ** level - 1}"))
+
+
+def read_hits(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Rows of several saved folders; each is laid out by day on its own."""
+    parts = [spark.read.schema(HITS_SCHEMA).parquet(folder) for folder in folders]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def carrier_hits(daily: DataFrame, carriers: Sequence[str] = CARRIERS) -> DataFrame:
@@ -66,10 +105,9 @@ def start_daily_carrier_reach(spark: SparkSession, source: str, table: str, chec
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        mine = f"{devices}/batch={batch_id}"
-        carrier_hits(batch, carriers).write.mode("overwrite").partitionBy("period").parquet(mine)
-        hits = session.read.schema(HITS_SCHEMA).parquet(devices)
-        touched = hits.where(F.col("batch") == batch_id).select("period").distinct()
+        save_batch(carrier_hits(batch, carriers), devices, batch_id)
+        touched = read_hits(session, [f"{devices}/level=0/part={batch_id}"]).select("period").distinct()
+        hits = read_hits(session, [f"{devices}/{folder}" for folder in merged_folders(batch_id + 1)])
         write_partitioned(reach_of(hits.join(touched, "period", "left_semi"), carriers),
                           table, ["period"])
 

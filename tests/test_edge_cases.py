@@ -237,3 +237,28 @@ def test_repeating_every_row_leaves_reach_unchanged(spark, sf001, scratch_dir):
     once = carrier_profiles.top_categories(spark, sf001).collect()
     twice = carrier_profiles.top_categories(spark, doubled).collect()
     assert sorted(once) == sorted(twice)
+
+
+def test_repeated_list_rows_count_again_on_request(spark, root):
+    acts = [activity_row("d1", period="202112", apps=[app("b", brq=100), app("b", brq=700)]),
+            activity_row("d2", period="202112", apps=[app("b", brq=10)])]
+    r = root(activity=acts, churn_list=[("d1", "kestrel"), ("d1", "kestrel"), ("d1", "orbita"), ("d2", "kestrel")])
+    once = churn.request_stats(spark, r).collect()[0]
+    again = churn.request_stats(spark, r, distinct=False).collect()[0]
+    assert (once.avg_requests, once.n_rows) == (270.0, 3)
+    assert (again.avg_requests, again.n_rows) == (pytest.approx(2410 / 7), 7)
+    assert (again.min_requests, again.max_requests) == (once.min_requests, once.max_requests)
+    bands = churn.request_bands(spark, r, distinct=False).collect()[0]
+    assert (bands.low_rows, bands.mid_rows, bands.high_rows, bands.other_rows) == (4, 3, 0, 0)
+
+
+def test_usage_means_weigh_repeated_members_on_request(spark, root):
+    """d1 has three rows on the carrier, so its three records count three times each."""
+    tax = taxonomy(("g1", "L1", "Games", "Action", None), ("t1", "L2", "Tools", "Files", None))
+    acts = [activity_row("d1", apps=[app("g1", "Run", brq=100)], conns=[conn(A)])] * 3
+    acts += [activity_row("d2", apps=[app("g1", "Run", brq=10), app("t1", "Sort")], conns=[conn(A), conn(A)])]
+    r = root(activity=acts, **tax)
+    for distinct, mean in ((True, 310 / 4), (False, 910 / 10)):
+        out = drilldown.top_apps_with_usage(spark, r, carriers=[A], skip=0, distinct=distinct)
+        got = {x.asn: (x.reach, x.avg_requests) for x in out.collect()}
+        assert got == {"Run": (2, pytest.approx(mean)), "Sort": (1, pytest.approx(10.0))}
