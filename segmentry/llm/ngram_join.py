@@ -108,7 +108,7 @@ def _describe(size: int):
 
 
 def _index(size: int, percent: int, frequent):
-    """Index entries of every document: key, set name, set size, place of the key in the set."""
+    """Index entries of every document: key, set name, place of the key in the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             grams, bounds = gram_sets(part["text"], size, frequent.value)
@@ -131,7 +131,7 @@ def _index(size: int, percent: int, frequent):
             owners = np.concatenate(owners)
             yield pa.RecordBatch.from_pydict({
                 "key": np.concatenate(keys).view(np.int64), "name": names[owners],
-                "n": sizes[owners].astype(np.int32), "place": np.concatenate(places).astype(np.int32)})
+                "place": np.concatenate(places).astype(np.int32)})
     return run
 
 
@@ -170,12 +170,14 @@ def similar_documents(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
     least = FREQUENT_SHARE * members.count()
     frequent = described.where("gram").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= max(5, least))
     frequent = np.sort(np.asarray(frequent.select("name").toArrow()["name"]).astype(np.int64).view(np.uint64))
-    classes = members.where("n > 0").groupBy("name").agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch"))
+    classes = members.where("n > 0").groupBy("name").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
 
+    # Dealt by key once, for the entries' leaders and for their members; Spark
+    # would filter nulls of one use only and then not see that both are the same.
     index = base.mapInArrow(_index(size, percent, spark.sparkContext.broadcast(frequent)),
-                            "key long, name long, n int, place int")
+                            "key long, name long, place int").where("key IS NOT NULL AND name IS NOT NULL").repartition("key")
     shared = index.groupBy("key").agg(
-        F.min(F.struct("place", "n", "name")).alias("leader"), F.min("name").alias("low"), F.max("name").alias("high"),
+        F.min(F.struct("place", "name")).alias("leader"), F.min("name").alias("low"), F.max("name").alias("high"),
     ).where("low < high").select("key", F.col("leader.name").alias("leader"))
     entries = checkpointed(index.join(shared, "key").distinct().join(classes, "name"))
 
