@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.columns import array_of
 from segmentry.operators.enrich import connection_records
 from segmentry.operators.reach import zero_fill
-from segmentry.operators.segments import carrier_segments, city_segment, competitor_segments
+from segmentry.operators.segments import carrier_segments, competitor_segments
 from segmentry.plans.defaults import CARRIERS, CELLULAR, CITY, FOCAL, NO_CARRIER
 from segmentry.sources.tables import Tables, month_range
 
@@ -106,26 +106,27 @@ def city_connection_profile(spark: SparkSession, root: str, period: str = "20210
     cities, carriers, connection types and network codes each showed that
     month (NULL is a value; a kind with no record contributes one NULL).
 
-    Each kind is reduced to distinct values per device before the
-    combinations are formed, so the output is as large as the sets, not
-    as the device's row count.
+    One pass collects each device's distinct values of all kinds, which are
+    few; combinations are formed for the city's visitors alone.
     """
-    t = Tables(spark, root)
-    act = t.activity.where((F.col("period") == period) & F.col("ifa").isNotNull())
-    members = city_segment(act, city).select("ifa")
-    kinds = {
-        "city": act.select("ifa", F.explode("gps.city").alias("city")),
-        "req_carrier_name": act.select(
-            "ifa", F.explode("connection.req_carrier_name").alias("req_carrier_name")),
-        "mm_con_type_desc": act.select(
-            "ifa", F.explode("connection.mm_con_type_desc").alias("mm_con_type_desc")),
-        "req_con_type": act.select(
-            "ifa", F.explode("connection.req_con_type").alias("req_con_type")),
-    }
-    out = members
-    for df in kinds.values():
-        out = out.join(df.join(members, "ifa", "left_semi").distinct(), "ifa", "left")
-    return out.select("ifa", *kinds).distinct()
+    act = Tables(spark, root).activity.where((F.col("period") == period) & F.col("ifa").isNotNull())
+    kinds = {"city": "gps.city", "req_carrier_name": "connection.req_carrier_name",
+             "mm_con_type_desc": "connection.mm_con_type_desc", "req_con_type": "connection.req_con_type"}
+
+    def seen(kind: str, field: str) -> F.Column:
+        values = F.coalesce(F.col(field).cast("array<string>"), F.array().cast("array<string>"))
+        return F.transform(F.array_distinct(values), lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+
+    devices = (act.select("ifa", F.explode(F.concat(*(seen(*x) for x in kinds.items()))).alias("seen"))
+               .groupBy("ifa").agg(F.collect_set("seen").alias("seen"))
+               .where(F.array_contains("seen", F.struct(F.lit("city").alias("kind"), F.lit(city).alias("value")))))
+
+    def held(kind: str) -> F.Column:
+        return F.transform(F.filter("seen", lambda x: x["kind"] == kind), lambda x: x["value"])
+
+    for kind in kinds:
+        devices = devices.select("*", F.explode_outer(held(kind)).alias(kind))
+    return devices.select("ifa", *list(kinds)[:-1], F.col("req_con_type").cast("int").alias("req_con_type"))
 
 
 def competitor_reach(spark: SparkSession, root: str, start: str = "202110",

@@ -91,6 +91,11 @@ def handset_values(activity: DataFrame) -> DataFrame:
                     .alias("value")))
 
 
+def device_values(activity: DataFrame, field: str) -> DataFrame:
+    """One field of the handset; NULL when unknown."""
+    return activity.where(F.col("ifa").isNotNull()).select("period", "ifa", F.col(f"device.{field}").alias("value"))
+
+
 def hour_values(activity: DataFrame) -> DataFrame:
     recs = app_records(activity.where(F.col("ifa").isNotNull()), ["first_seen"],
                        ["period", "ifa"])
@@ -146,24 +151,26 @@ def _lifestages(t: Tables, activity: DataFrame) -> DataFrame:
             .withColumnRenamed("lifestage_name", "value"))
 
 
-def _drilldown_part(t: Tables, members: DataFrame, with_usage: bool, k: int) -> DataFrame:
+def _drilldown_part(t: Tables, members: DataFrame, with_usage: bool, k: int | None) -> DataFrame:
     lookup = _lookup(t, "app_l1_name", "app_l2_name")
     apps = category_drilldown(t.activity, lookup, members, KEYS, 1, 5, k, with_usage)
     return report_part(apps, "category_apps", grp="category", value="asn",
                        avg="avg_requests" if with_usage else None)
 
 
-def _standard_measures(t: Tables, activity: DataFrame, population: bool = False) -> list[Measure]:
+def _standard_measures(t: Tables, activity: DataFrame, k: int | None,
+                       population: bool = False) -> list[Measure]:
     inside = population
     return [
         Measure("connectivity", connectivity_values(activity), within_members=inside),
         Measure("carrier", carrier_values(activity), within_members=inside),
-        Measure("handset", handset_values(activity), k=20, within_members=inside),
+        Measure("handset", handset_values(activity), k=k, within_members=inside),
+        Measure("os", device_values(activity, "major_os"), within_members=inside),
+        Measure("manufacturer", device_values(activity, "device_manufacturer"), k=k, within_members=inside),
         Measure("gender", _demo(t, "gender"), how="left"),
         Measure("age", _demo(t, "age"), how="left"),
-        Measure("category", _categories(t, activity), k=20, within_members=inside),
-        Measure("app", _apps(activity),
-                k=20, within_members=inside),
+        Measure("category", _categories(t, activity), k=k, within_members=inside),
+        Measure("app", _apps(activity), k=k, within_members=inside),
         Measure("first_seen_hour", hour_values(activity), within_members=inside),
         Measure("daily_reach", daily_values(t.daily_activity)),
     ]
@@ -174,10 +181,12 @@ def _size(members: DataFrame, inside: bool = False) -> Measure:
     return Measure("reach", values, within_members=inside)
 
 
-def population_monthly_profile(spark: SparkSession, root: str) -> DataFrame:
+def population_monthly_profile(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
     """Monthly profile of every device: reach, connectivity, carriers,
-    handsets, gender, age, life stages, categories, apps, hour of first
-    sight and days seen in the daily snapshots.
+    handsets, operating systems, manufacturers, gender, age, life stages,
+    categories, apps, the apps inside the categories ranked 2 to 6, hour of
+    first sight and days seen in the daily snapshots. ``k`` limits the lists
+    of handsets, manufacturers, categories and apps.
 
     The segment is the whole population, so measures taken from the same
     activity rows skip the join to the members.
@@ -188,15 +197,17 @@ def population_monthly_profile(spark: SparkSession, root: str) -> DataFrame:
                .select(F.lit("all").alias("segment"), "period", "ifa").distinct())
     members = materialise(spark, members, "population_monthly_profile_segment")
     lifestage = _lifestages(t, act)
-    measures = [_size(members), *_standard_measures(t, act, population=True),
+    measures = [_size(members), *_standard_measures(t, act, k, population=True),
                 Measure("lifestage", lifestage, within_members=True)]
-    return profile_report(members, measures)
+    return profile_report(members, measures).unionByName(_drilldown_part(t, members, with_usage=False, k=k))
 
 
-def gamer_monthly_profile(spark: SparkSession, root: str, category: str = GAMES) -> DataFrame:
+def gamer_monthly_profile(spark: SparkSession, root: str, category: str = GAMES,
+                          k: int | None = None) -> DataFrame:
     """Monthly gamer segments, saved per month, profiled by gender, age,
-    carriers, handsets, genres, apps and usage (activity spans, keeping
-    the 25 longest)."""
+    carriers, handsets, genres, apps, the apps inside the categories ranked 2
+    to 6, and usage (activity spans, keeping the 25 longest). ``k`` limits the
+    lists of handsets, manufacturers, categories, genres and apps."""
     t = Tables(spark, root)
     act = t.activity
     gamers = ops.app_segment(act, _lookup(t, "app_l1_name"), "app_l1_name", category)
@@ -205,31 +216,34 @@ def gamer_monthly_profile(spark: SparkSession, root: str, category: str = GAMES)
     genres = (app_values(act, _lookup(t, "app_l1_name", "app_l2_name"), ["app_l2_name"],
                          where=F.col("app_l1_name") == category)
               .withColumnRenamed("app_l2_name", "value"))
-    measures = [_size(members), *_standard_measures(t, act),
-                Measure("genre", genres, k=10),
+    measures = [_size(members), *_standard_measures(t, act, k),
+                Measure("genre", genres, k=k),
                 Measure("span_hours", span_values(act), k=25, rank_by="value")]
-    return profile_report(members, measures)
+    return profile_report(members, measures).unionByName(_drilldown_part(t, members, with_usage=False, k=k))
 
 
 def working_adult_monthly_profile(spark: SparkSession, root: str,
-                                  stage: str = WORKING_ADULTS) -> DataFrame:
+                                  stage: str = WORKING_ADULTS, k: int | None = None) -> DataFrame:
     """The monthly life-stage segment (Working Adults), saved per month,
-    profiled by reach, connectivity, carriers, handsets, gender, age,
-    categories, apps and the drill-down apps of its top categories."""
+    profiled by reach, connectivity, carriers, handsets, operating systems,
+    manufacturers, gender, age, categories, apps and the apps inside the
+    categories ranked 2 to 6. ``k`` limits the lists of handsets,
+    manufacturers, categories and apps."""
     t = Tables(spark, root)
     act = t.activity
     seg = ops.app_segment(act, _lookup(t, "lifestage_name"), "lifestage_name", stage)
     members = materialise(spark, seg.select(F.lit(stage).alias("segment"), "period", "ifa"),
                           "lifestage_segment_monthly")
-    report = profile_report(members, [_size(members), *_standard_measures(t, act)])
-    return report.unionByName(_drilldown_part(t, members, with_usage=False, k=20))
+    report = profile_report(members, [_size(members), *_standard_measures(t, act, k)])
+    return report.unionByName(_drilldown_part(t, members, with_usage=False, k=k))
 
 
 def carrier_monthly_profile(spark: SparkSession, root: str,
-                            carriers: Sequence[str] = CARRIERS) -> DataFrame:
+                            carriers: Sequence[str] = CARRIERS, k: int | None = None) -> DataFrame:
     """Every carrier's monthly segment, saved per carrier and month,
     profiled by gender, age, price grade, categories, apps and multi-SIM
-    use (devices by number of cellular carriers)."""
+    use (devices by number of cellular carriers). ``k`` limits the lists of
+    categories and apps."""
     t = Tables(spark, root)
     act = t.activity
     seg = ops.carrier_segments(act, carriers).select(F.col("carrier").alias("segment"),
@@ -240,18 +254,18 @@ def carrier_monthly_profile(spark: SparkSession, root: str,
         Measure("gender", _demo(t, "gender"), how="left"),
         Measure("age", _demo(t, "age"), how="left"),
         Measure("price_grade", grade_values(act, "value", distinct=False)),
-        Measure("category", _categories(t, act), k=20),
-        Measure("app", _apps(act), k=20),
+        Measure("category", _categories(t, act), k=k),
+        Measure("app", _apps(act), k=k),
         Measure("multi_sim", multi_sim_values(t.connections)),
     ]
     return profile_report(members, measures)
 
 
 def carrier_4g_profile(spark: SparkSession, root: str, carriers: Sequence[str] = CARRIERS,
-                       generation: str = "4G") -> DataFrame:
+                       generation: str = "4G", k: int | None = None) -> DataFrame:
     """Each carrier's 4G users (carrier and 4G on the same record), saved
     per carrier and month, profiled by gender, age, price grade, app
-    categories, apps and life stage."""
+    categories, apps and life stage. ``k`` limits the lists of categories and apps."""
     t = Tables(spark, root)
     act = t.activity
     seg = ops.record_segments(t.connections, carriers,
@@ -264,8 +278,8 @@ def carrier_4g_profile(spark: SparkSession, root: str, carriers: Sequence[str] =
         Measure("gender", _demo(t, "gender"), how="left"),
         Measure("age", _demo(t, "age"), how="left"),
         Measure("price_grade", grade_values(act, "value", distinct=False)),
-        Measure("category", _categories(t, act), k=20),
-        Measure("app", _apps(act), k=20),
+        Measure("category", _categories(t, act), k=k),
+        Measure("app", _apps(act), k=k),
         Measure("lifestage", lifestage),
     ]
     return profile_report(members, measures)
@@ -273,10 +287,10 @@ def carrier_4g_profile(spark: SparkSession, root: str, carriers: Sequence[str] =
 
 def city_app_interest_profile(spark: SparkSession, root: str,
                               cities: Sequence[str] = (CITY, SECOND_CITY),
-                              focal: str = FOCAL) -> DataFrame:
+                              focal: str = FOCAL, k: int | None = 20) -> DataFrame:
     """Devices seen in each of the named cities in a month and on some
-    carrier other than the client's that month, with their top app
-    categories and the drill-down apps of the categories ranked 2 to 6."""
+    carrier other than the client's that month, with their ``k`` top app
+    categories and the ``k`` top apps inside the categories ranked 2 to 6."""
     t = Tables(spark, root)
     act = t.activity.where(F.col("ifa").isNotNull())
     other = F.exists("connection", lambda c: c["req_carrier_name"].isNotNull()
@@ -288,51 +302,51 @@ def city_app_interest_profile(spark: SparkSession, root: str,
     members = materialise(spark, members.select("segment", "period", "ifa"),
                           "city_other_carrier_segment", ("segment", "period"))
     categories = (_categories(t, act))
-    report = profile_report(members, [_size(members), Measure("category", categories, k=20)])
-    return report.unionByName(_drilldown_part(t, members, with_usage=False, k=20))
+    report = profile_report(members, [_size(members), Measure("category", categories, k=k)])
+    return report.unionByName(_drilldown_part(t, members, with_usage=False, k=k))
 
 
 def age_band_app_profile(spark: SparkSession, root: str, bands: Sequence[str] = AGE_BANDS,
                          start: str = "202106", end: str = "202112",
-                         period: str = "202112") -> DataFrame:
-    """Per predicted age band (predictions pooled over ``start..end``): top
-    app categories, drill-down apps with mean requests, carriers, top
-    handsets per price tier and affluence levels, from month ``period``."""
+                         period: str | None = None, k: int | None = 10) -> DataFrame:
+    """Per predicted age band (predictions pooled over ``start..end``) and month
+    of that window, or ``period`` alone: the ``k`` top app categories, apps
+    inside the categories ranked 2 to 6 with mean requests, and handsets per
+    price tier, with carriers and affluence levels."""
     t = Tables(spark, root)
-    act = t.activity.where(F.col("period") == period)
+    months = month_range(start, end) if period is None else [period]
+    shown = F.col("period").isin(months)
+    act = t.activity.where(shown)
     bands_seg = ops.band_segments(t.demographics, bands, periods=month_range(start, end))
     members = materialise(spark, bands_seg.select(F.col("band").alias("segment"),
-                                                  F.lit(period).alias("period"), "ifa"),
+                                                  F.explode(array_of(months)).alias("period"), "ifa"),
                           "age_band_segment", ("segment",))
-    affluence = (t.affluence.where((F.col("period") == period) & F.col("ifa").isNotNull())
-                 .select("period", "ifa", F.col("final_affluence").alias("value")))
+    owners = t.affluence.where(shown & F.col("ifa").isNotNull())
     measures = [
         _size(members),
-        Measure("category", _categories(t, act), k=10),
+        Measure("category", _categories(t, act), k=k),
         Measure("carrier", carrier_values(act)),
-        Measure("affluence", affluence, how="left"),
+        Measure("affluence", owners.select("period", "ifa", F.col("final_affluence").alias("value")), how="left"),
     ]
     report = profile_report(members, measures)
-    report = report.unionByName(_drilldown_part(t, members.where(F.col("period") == period)
-                                                .select(*KEYS, "ifa"), with_usage=True, k=10))
+    report = report.unionByName(_drilldown_part(t, members, with_usage=True, k=k))
     tier_names = F.array(*[F.lit(n) for n, _, _ in PRICE_TIERS])
     member_tiers = members.select(*KEYS, "ifa", F.explode(tier_names).alias("tier"))
-    handsets = (t.affluence.where((F.col("period") == period) & F.col("ifa").isNotNull())
-                .select("ifa", F.explode(price_tiers(F.col("price"))).alias("tier"),
-                        "device_name").distinct())
+    handsets = owners.select("period", "ifa", F.explode(price_tiers(F.col("price"))).alias("tier"),
+                             "device_name").distinct()
     tiers = profile(member_tiers, handsets, [*KEYS, "tier"], ["device_name"], how="left",
-                    on=("ifa", "tier"))
-    tiers = top_by_reach(tiers, [*KEYS, "tier"], ["device_name"], 10)
+                    on=("period", "ifa", "tier"))
+    tiers = top_by_reach(tiers, [*KEYS, "tier"], ["device_name"], k)
     return report.unionByName(report_part(tiers, "tier_handsets", grp="tier",
                                           value="device_name"))
 
 
 def churn_target_profile(spark: SparkSession, root: str, period: str = "202112",
-                         focal: str = FOCAL) -> DataFrame:
+                         focal: str = FOCAL, k: int | None = 10) -> DataFrame:
     """Profile of the two churn target lists in one month: competitors'
     churners that truly never used the focal carrier (``never_user``) and
     the focal carrier's churners whose use lapsed (``lapsed``), by age,
-    gender, life stage, network code and top app categories."""
+    gender, life stage, network code and the ``k`` top app categories."""
     t = Tables(spark, root)
     never = (churn.churn_never_user_targets(spark, root, focal=focal).where("strict")
              .select(F.lit("never_user").alias("segment"), "ifa"))
@@ -351,7 +365,7 @@ def churn_target_profile(spark: SparkSession, root: str, period: str = "202112",
         Measure("age", _demo(t, "age"), how="left"),
         Measure("lifestage", lifestage),
         Measure("network_code", codes, how="left"),
-        Measure("category", _categories(t, act), k=10),
+        Measure("category", _categories(t, act), k=k),
     ]
     return profile_report(members, measures)
 

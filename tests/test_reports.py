@@ -35,7 +35,7 @@ def test_population_connectivity_equals_mix(spark, sf001):
 
 
 def test_carrier_profile_categories_equal_top_categories(spark, sf001):
-    report = reports.carrier_monthly_profile(spark, sf001)
+    report = reports.carrier_monthly_profile(spark, sf001, k=20)
     got = _block(report, "category", ["segment", "period", "value", "reach", "rank"])
     want = carrier_profiles.top_categories(spark, sf001).collect()
     assert normalise(got) == normalise(want)
@@ -64,7 +64,7 @@ def test_city_interest_segment_sizes_match_sql(spark, sf001):
 
 
 def test_age_band_profile_sizes(spark, sf001):
-    report = reports.age_band_app_profile(spark, sf001)
+    report = reports.age_band_app_profile(spark, sf001, period="202112")
     got = _block(report, "reach", ["segment", "reach"])
     want = segment_jobs.age_band_segments(spark, sf001).groupBy("band").count().collect()
     assert normalise(got) == normalise(want)
@@ -79,3 +79,23 @@ def test_churn_target_profile_sizes_equal_target_lists(spark, sf001):
     lapsed = churn.churn_lapsed_user_targets(spark, sf001).where("lapsed")
     assert got.get("never_user", 0) == never.select("ifa").distinct().count()
     assert got.get("lapsed", 0) == lapsed.select("ifa").distinct().count()
+
+
+def test_population_lists_are_whole_and_show_apps_inside_categories(spark, sf001):
+    report = reports.population_monthly_profile(spark, sf001)
+    report = report.where(F.col("period") == "202106").cache()
+    got = {(r.measure, r.value): r.reach for r in report.where("measure IN ('os', 'handset', 'app')").collect()}
+    for measure, value in (("os", "a.device.major_os"),
+                           ("handset", "CASE WHEN a.device.device_name IS NOT NULL OR a.device.device_model IS NOT NULL THEN "
+                                       "coalesce(a.device.device_name, '?') || ' / ' || coalesce(a.device.device_model, '?') END")):
+        _, want = duckdb_rows(sf001, f"SELECT {value}, count(DISTINCT ifa) FROM activity a WHERE period = '202106' "
+                                     "AND ifa IS NOT NULL GROUP BY 1")
+        assert {v: n for (m, v), n in got.items() if m == measure} == dict(want)
+    inside = report.where("measure = 'category_apps'").collect()
+    assert len({r.grp for r in inside}) == 5
+    assert all(r.reach <= got["app", r.value] for r in inside)
+
+
+def test_age_bands_are_profiled_in_every_month(spark, sf001):
+    months = reports.age_band_app_profile(spark, sf001).where("measure = 'tier_handsets'").select("period").distinct()
+    assert sorted(r.period for r in months.collect()) == [f"2021{m:02d}" for m in range(6, 13)]
