@@ -140,13 +140,20 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge, np.append(edge[1:], len(values)) if len(values) else edge
 
 
-def _sets(size: int):
+def _described_again(size: int, column: str):
+    """The ``sketch`` or the ``grams`` of texts whose n-grams still have the given name.
+
+    A row may carry the id of a class and another text; it is left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             grams, bounds = gram_sets(part["text"], size)
-            yield pa.RecordBatch.from_pydict({
-                "name": part["name"], "n": np.diff(bounds),
-                "sketch": pa.array([*_sketches(grams, bounds, WIDE_SKETCH_LONGS)], pa.list_(pa.int64())), "grams": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))})
+            if column == "sketch":
+                found = pa.array([*_sketches(grams, bounds, WIDE_SKETCH_LONGS)], pa.list_(pa.int64()))
+            else:
+                found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
+            same = pa.array(np.asarray(part["name"]) == _names(grams, bounds))
+            yield pa.RecordBatch.from_pydict({"name": part["name"], "n": np.diff(bounds), column: found}).filter(same)
     return run
 
 
@@ -188,24 +195,33 @@ def similar_documents(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
         differ = sum(F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in range(SKETCH_LONGS))
         return ((100 + percent) * rest >= percent * both) & ((100 + percent) * differ <= (100 - percent) * both)
 
-    def linked(pairs: DataFrame, closest: bool = False) -> DataFrame:
-        """The pairs that link, judged by their whole sets; ``closest`` tries one partner for each ``a``."""
-        pairs = checkpointed(pairs.distinct())
+    def members_of(pairs: DataFrame, column: str) -> DataFrame:
+        """Name, size and ``column`` of every set in ``pairs``, from its text."""
         ends = checkpointed(pairs.select("a").union(pairs.select("b")).distinct().join(
             classes, F.col("a") == F.col("name")).select("name", "doc"))
         if ends.count() <= BROADCAST_ROWS:  # else the texts are shuffled to them
             ends = F.broadcast(ends)
-        sets = checkpointed(base.join(ends, "doc").dropDuplicates(["name"]).select("name", "text").mapInArrow(
-            _sets(size), "name long, n long, sketch array<long>, grams array<long>"))
+        return checkpointed(base.join(ends, "doc").select("name", "text").mapInArrow(
+            _described_again(size, column), f"name long, n long, {column} array<long>").dropDuplicates(["name"]))
+
+    def linked(pairs: DataFrame, closest: bool = False) -> DataFrame:
+        """The pairs that link: first judged by wide sketches, then by their whole sets.
+
+        ``closest`` tries one partner for each ``a``.
+        """
+        pairs = checkpointed(pairs.distinct())
+        sketches = members_of(pairs, "sketch")
         differ = F.aggregate(F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
                              F.lit(0), lambda total, bits: total + bits)
-        sketches = sets.drop("grams")
         close = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.name"))
                  .join(sketches.alias("y"), F.col("b") == F.col("y.name"))
-                 .where((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))).select("a", "b", differ.alias("differ")))
+                 .where((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+                 .select("a", "b", differ.alias("differ")))
         if closest:
             close = close.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("best")).select("a", "best.b")
-        return (close.select("a", "b").join(sets.select(F.col("name").alias("a"), F.col("grams").alias("x")), "a")
+        close = checkpointed(close.select("a", "b"))
+        sets = members_of(close, "grams")
+        return (close.join(sets.select(F.col("name").alias("a"), F.col("grams").alias("x")), "a")
                 .join(sets.select(F.col("name").alias("b"), F.col("grams").alias("y")), "b")
                 .where((100 + percent) * F.size(F.array_intersect("x", "y")) >= percent * (F.size("x") + F.size("y")))
                 .select("a", "b"))

@@ -183,3 +183,11 @@ def test_empty_tables_give_empty_results(spark):
     assert ngram_join.similar_documents(none).count() == 0
     assert license_scan.find_licenses(none).count() == 0
     assert decontamination.find_passages(none, bench).count() == 0
+
+
+def test_an_id_with_two_texts_is_judged_by_each(spark):
+    """Two rows share id 1: one is a near copy of document 2, the other of nothing."""
+    near = passage(0, 99)
+    rows = spark.createDataFrame([(1, passage(500, 90)), (1, passage(0, 100)), (2, near), (2, near)], "doc_id long, text string")
+    found = {(r.doc_id, r.n_shingles): r.component_id for r in ngram_join.similar_documents(rows).collect()}
+    assert found == {(1, 88): 1, (1, 98): 1, (2, 97): 1}
