@@ -90,6 +90,7 @@ JOBS: dict[str, Job] = {
     "request_bands": churn.request_bands,
     "campaign_presence": campaign.campaign_presence,
     "campaign_gain": campaign.campaign_gain,
+    "campaign_effect": campaign.campaign_effect,
     "campaign_profile": campaign.campaign_profile,
     "campaign_app_profile": campaign.campaign_app_profile,
     "churn_target_profile": reports.churn_target_profile,

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators import segments as ops
@@ -102,3 +102,48 @@ def campaign_app_profile(spark: SparkSession, root: str, focal: str = FOCAL,
     counts = profile(groups, values, ["district", "member_group"], ["asn"])
     ranked = top_by_reach(counts, ["district", "member_group"], ["asn"], k)
     return ranked.select("district", "member_group", "asn", "reach", F.col("rank").cast("int"))
+
+
+def _wilson(gained: Column, n: Column, side: int, z: float = 1.96) -> Column:
+    """The lower (``side`` -1) or upper (1) Wilson limit of ``gained / n``."""
+    p = gained / n
+    reach = z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    return (p + z * z / (2 * n) + side * reach) / (1 + z * z / n)
+
+
+def campaign_effect(spark: SparkSession, root: str, focal: str = FOCAL, before: str = "202101",
+                    after: str = "202102") -> DataFrame:
+    """Whether listed devices joined the focal carrier more often than unlisted ones of the same district.
+
+    Both groups live in the district, were active in month ``before`` and did
+    not use the carrier then; ``others`` are on no campaign list. ``effect`` is
+    the difference of the shares that used it in month ``after``, with limits
+    combined from both shares' 95 % Wilson limits; all three are NULL when a
+    group is empty.
+    """
+    t = Tables(spark, root)
+    uses = F.coalesce(F.array_contains("connection.req_carrier_name", focal), F.lit(False))
+    early = F.col("period") == before
+    devices = (t.activity.where(F.col("ifa").isNotNull() & F.col("period").isin(before, after))
+               .groupBy("ifa").agg(F.bool_or(early).alias("active"), F.bool_or(early & uses).alias("had"),
+                                   F.bool_or(~early & uses).alias("gained"))
+               .where("active AND NOT had").select("ifa", "gained"))
+    homes = (t.home_location.where((F.col("period") == before) & F.col("home_district").isNotNull())
+             .select("ifa", F.col("home_district").alias("district")).distinct())
+    lists = t.campaign_list.where(F.col("ifa").isNotNull()).groupBy("ifa").agg(F.collect_set("district").alias("lists"))
+    districts = t.campaign_list.where(F.col("district").isNotNull()).select("district").distinct()
+    living = (devices.join(homes, "ifa").join(lists, "ifa", "left")
+              .withColumn("listed", F.when(F.col("lists").isNull(), False).when(F.array_contains("lists", F.col("district")), True))
+              .where("listed IS NOT NULL"))
+    listed, gained = F.col("listed"), F.col("gained")
+    counts = living.groupBy("district").agg(
+        F.count_if(listed).alias("listed"), F.count_if(listed & gained).alias("listed_gained"),
+        F.count_if(~listed).alias("others"), F.count_if(~listed & gained).alias("others_gained"))
+    found = districts.join(counts, "district", "left").na.fill(0)
+    a, b = F.nullif("listed", F.lit(0)), F.nullif("others", F.lit(0))
+    p, q = F.col("listed_gained") / a, F.col("others_gained") / b
+
+    def apart(side: int) -> Column:
+        return F.sqrt((p - _wilson(F.col("listed_gained"), a, side)) ** 2 + (q - _wilson(F.col("others_gained"), b, -side)) ** 2)
+
+    return found.select("*", (p - q).alias("effect"), (p - q - apart(-1)).alias("low"), (p - q + apart(1)).alias("high"))

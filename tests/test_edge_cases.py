@@ -262,3 +262,16 @@ def test_usage_means_weigh_repeated_members_on_request(spark, root):
         out = drilldown.top_apps_with_usage(spark, r, carriers=[A], skip=0, distinct=distinct)
         got = {x.asn: (x.reach, x.avg_requests) for x in out.collect()}
         assert got == {"Run": (2, pytest.approx(mean)), "Sort": (1, pytest.approx(10.0))}
+
+
+def test_campaign_effect_compares_neighbours(spark, root):
+    """d1 to d4 live in Alderport; d5 used the carrier before, d6 is on another district's list."""
+    acts = [activity_row(f"d{i}", "202101", conns=[conn(A if i == 5 else "Orbita")]) for i in range(1, 7)]
+    acts += [activity_row(d, "202102", conns=[conn(A)]) for d in ("d1", "d3", "d6")]
+    listed = [("d1", "Alderport"), ("d1", "Alderport"), ("d2", "Alderport"), ("d5", "Alderport"), ("d6", "Veyrane"), ("d9", None)]
+    r = root(activity=acts, home_location=[(f"d{i}", "Alderport", "t", "QZ", "202101") for i in range(1, 7)],
+             campaign_list=[(d, where, "Orbita", "1", "0") for d, where in listed])
+    got = {x.district: x for x in campaign.campaign_effect(spark, r).collect()}
+    assert tuple(got["Alderport"])[1:6] == (2, 1, 2, 1, 0.0)
+    assert got["Alderport"].low == pytest.approx(-got["Alderport"].high) and got["Alderport"].high > 0.5
+    assert tuple(got["Veyrane"])[1:] == (0, 0, 0, 0, None, None, None)
