@@ -121,8 +121,8 @@ def linked_groups(vectors):
     return {i: (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(vectors))}
 
 
-def vector_links(spark, rows):
-    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+def vector_links(spark, rows, **options):
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), **options)
     return {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
 
 
@@ -147,9 +147,31 @@ def test_loose_groups_and_chains_of_vectors_stay_whole(spark, monkeypatch):
     vectors = rng.permutation(np.concatenate([centres, *loose, chain]))
     want = linked_groups(vectors)
     assert len({group for _, group in want.values()}) == 11
-    for values in (embedding_dedup.BLOCK_VALUES, 64 * 50):
-        monkeypatch.setattr(embedding_dedup, "BLOCK_VALUES", values)
-        assert vector_links(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]) == want
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    for block, options in ((2048, {}), (60, {}), (60, {"part_bits": 0, "tables": 1})):
+        monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
+        assert vector_links(spark, rows, **options) == want
+
+
+def test_codes_find_nine_tenths_of_the_weakest_links():
+    """Pairs exactly at the threshold, in directions that no code can fit."""
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    u = unit(rng.normal(size=(4000, 64)))
+    aside = rng.normal(size=u.shape)
+    v = 0.9 * u + np.sqrt(1 - 0.81) * unit(aside - (aside * u).sum(1, keepdims=True) * u)
+    mean, projection = embedding_dedup.learn_rotations(np.concatenate([u, v]), 160)
+    bits = [((x - mean) @ projection >= 0).reshape(len(x), 16, 10) for x in (u, v)]
+    assert (bits[0] == bits[1]).all(2).any(1).mean() >= 0.95
+
+
+def test_vectors_of_every_length_and_size_link(spark):
+    """Repeated ids, lengths of their own, huge numbers and scaled copies."""
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [3.0, 0.1]), (4, [1.0, 2.0, 3.0]), (5, [2.0, 4.0, 6.0]), (6, [1.0, 2.0, 3.0]),
+            (7, [1e300, 0.0]), (8, [0.0, -1.0]), (9, []), (10, [float("inf"), 0.0]), (2, [0.0, 1.0])]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 2, 1), (2, 1, 2), (2, 1, 2), (3, 2, 1), (4, 2, 4), (5, 2, 4), (6, 2, 4), (7, 2, 1), (8, 0, 8), (9, 0, 9), (10, 0, 10)]
 
 
 def test_components_reach_along_chains(spark):
