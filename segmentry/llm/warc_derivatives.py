@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import html
 import json
@@ -13,28 +14,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DROPPED = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
-_BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*>",
-                    re.IGNORECASE)
-_TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
+_UNSEEN = ("script", "style", "template", "noscript")  # elements whose content is no text
+_BLOCKS = frozenset("p div br h1 h2 h3 h4 h5 h6 li ul ol tr table article section nav header footer title blockquote pre".split())
+_CLOSED = re.compile(rf"</({'|'.join(_UNSEEN)})\s*>", re.IGNORECASE)
+_NAME = re.compile(r"</?([a-z][a-z0-9]*)", re.IGNORECASE)
+_TITLE_END = re.compile(r"</title", re.IGNORECASE)
+_HREF = re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.IGNORECASE)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 _RECORDS = ("record_type string, record_id string, refers_to string, target_uri string, date string,"
             " source_digest string, content_type string, block_digest string, content string, record binary")
 
 
-def fields(block: bytes) -> tuple[str, dict[str, str]]:
-    """First line and named fields of a header; of repeated names the last counts."""
+def fields(block: bytes) -> tuple[str, dict[str, str | list[str]]]:
+    """First line and named fields of a header; a repeated name has the list of its values."""
     first, *lines = block.decode("utf-8", "replace").split("\r\n")
-    return first, {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines) if k.strip()}
+    found: dict[str, list[str]] = {}
+    for name, _, value in (x.partition(":") for x in lines):
+        if name.strip():
+            found.setdefault(name.strip().lower(), []).append(value.strip())
+    return first, {k: v if len(v) > 1 else v[0] for k, v in found.items()}
 
 
-def parse_response(record: bytes) -> tuple[dict[str, str], str, dict[str, str], bytes] | None:
+def _last(value: str | list[str]) -> str:
+    return value if isinstance(value, str) else value[-1]
+
+
+def parse_response(record: bytes) -> tuple[dict[str, str], str, dict[str, str | list[str]], bytes] | None:
     """WARC fields, HTTP status line, HTTP fields and payload; None for other records."""
     head, _, block = record.partition(b"\r\n\r\n")
-    version, warc = fields(head)
+    version, named = fields(head)
+    warc = {k: _last(v) for k, v in named.items()}
     if not version.startswith("WARC/") or warc.get("warc-type") != "response" or "warc-record-id" not in warc:
         return None
     if warc.get("content-length", "").isdigit():
@@ -43,28 +53,67 @@ def parse_response(record: bytes) -> tuple[dict[str, str], str, dict[str, str],
     return (warc, *fields(http), payload)
 
 
-def plain_text(page: str) -> str:
-    """Visible text of a page, one line for each block."""
-    page = _TAG.sub("", _BREAK.sub("\n", _DROPPED.sub(" ", page)))
-    lines = (" ".join(x.split()) for x in html.unescape(page).split("\n"))
-    return "\n".join(x for x in lines if x)
+def read_page(page: str) -> tuple[str, str | None, list[str]]:
+    """Visible text of a page, one line for each block, its title and its links.
 
-
-def derive(warc: dict[str, str], status: str, http: dict[str, str], payload: bytes) -> Iterator[dict]:
+    One pass from tag to tag. Comments and scripts that never end count as
+    single tags; a last tag that never ends is text.
+    """
+    ends: dict[str, list[int]] = {name: [] for name in _UNSEEN}
+    for found in _CLOSED.finditer(page):
+        ends[found[1].lower()].append(found.end())
+    last_comment = page.rfind("-->")
+    parts, links, title, at = [], [], None, 0
+    while (tag := page.find("<", at)) >= 0:
+        parts.append(page[at:tag])
+        if page.startswith("<!--", tag) and tag + 4 <= last_comment:
+            parts.append(" ")
+            at = page.index("-->", tag + 4) + 3
+            continue
+        named = _NAME.match(page, tag)
+        name = named[1].lower() if named else ""
+        opens = named is not None and page[tag + 1] != "/"
+        if opens and name in ends:
+            after = bisect.bisect(ends[name], tag)
+            if after < len(ends[name]):
+                parts.append(" ")
+                at = ends[name][after]
+                continue
+        if not named and page[tag + 1:tag + 2] not in ("!", "/", "?"):
+            parts.append("<")
+            at = tag + 1
+            continue
+        end = page.find(">", tag)
+        if end < 0:
+            at = tag
+            break
+        at = end + 1
+        if name in _BLOCKS:
+            parts.append("\n")
+        if opens and name == "a" and (link := _HREF.search(page, tag, end)):
+            links.append(html.unescape(link[1]))
+        if opens and name == "title" and title is None:
+            close = _TITLE_END.search(page, at)
+            title = html.unescape(" ".join(page[at:close.start()].split())) if close else ""
+    parts.append(page[at:])
+    lines = (" ".join(x.split()) for x in html.unescape("".join(parts)).split("\n"))
+    return "\n".join(x for x in lines if x), title or None, links
+
+
+def derive(warc: dict[str, str], status: str, http: dict[str, str | list[str]], payload: bytes) -> Iterator[dict]:
     """The metadata and the conversion record of a response."""
     source = warc["warc-record-id"]
     digest = warc.get("warc-payload-digest") or "sha256:" + hashlib.sha256(payload).hexdigest()
-    named = _CHARSET.search(http.get("content-type", ""))
+    named = _CHARSET.search(_last(http.get("content-type", "")))
     try:
         page = payload.decode(named[1] if named else "utf-8", "replace")
     except LookupError:
         page = payload.decode("utf-8", "replace")
-    title = _TITLE.search(page)
-    about = json.dumps({"status": status, "headers": http, "payload-digest": digest,
-                        "title": html.unescape(" ".join(title[1].split())) if title else None,
-                        "links": [html.unescape(x) for x in _LINK.findall(page)]}, ensure_ascii=False)
+    text, title, links = read_page(page)
+    about = json.dumps({"status": status, "headers": http, "payload-digest": digest, "title": title, "links": links},
+                       ensure_ascii=False)
     for kind, content_type, content in (("metadata", "application/json", about),
-                                        ("conversion", "text/plain", plain_text(page))):
+                                        ("conversion", "text/plain", text)):
         block = content.encode("utf-8", "replace")
         out = {"record_type": kind, "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source)}>",
                "refers_to": source, "target_uri": warc.get("warc-target-uri"), "date": warc.get("warc-date"),
@@ -93,7 +142,7 @@ def build_derivatives(responses: DataFrame, record_col: str = "record") -> DataF
 
     ``record`` holds one whole record. Both derivatives name the response in
     WARC-Refers-To and keep its target, date and payload digest; the metadata
-    record also keeps the HTTP status and headers. Their own ids depend on the
+    record also keeps the HTTP status and headers, a list where one repeats. Their own ids depend on the
     response's id alone, so a repeated job gives the same ones. The result has
     these as columns, and each whole record in ``record``.
 

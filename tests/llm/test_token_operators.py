@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from functools import lru_cache
 
 import numpy as np
@@ -199,6 +200,26 @@ def test_derived_records_point_to_their_response(spark):
         assert block[:int(names["content-length"])].decode() == row.content
 
 
+def test_broken_pages_keep_their_text_and_take_linear_time():
+    """Made-up pages with unclosed, nested and stray markup."""
+    read = warc_derivatives.read_page
+    assert read("a < b <!-- x > y --> c<p>d<!-- e > f") == ("a < b c\nd f", None, [])
+    assert read("<SCRIPT>1</style></Script >2<style>3") == ("23", None, [])
+    assert read("<title>T &amp;\n U</TITLE><a class=b href=/1>x</a><a>y</a><!-- <a href=/2> -->z <i") == (
+        "T &\nU\nxy z <i", "T & U", ["/1"])
+    assert read("") == ("", None, []) and read("<") == ("<", None, []) and read("</") == ("</", None, [])
+    for piece in ("<!-- ", "<a ", "<script>", "<title>", "<", "</script", "<a href", "&", "--> <!--"):
+        begin = time.process_time()
+        read(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - begin < 5, piece
+
+
+def test_repeated_headers_are_all_kept():
+    """Made-up response with two cookies."""
+    head, found = warc_derivatives.fields(b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nX: y\r\nset-cookie: b=2")
+    assert (head, found) == ("HTTP/1.1 200 OK", {"set-cookie": ["a=1", "b=2"], "x": "y"})
+
+
 def test_empty_tables_give_empty_results(spark, scratch_dir):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none).count() == 0
