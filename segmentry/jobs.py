@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.plans import affinity
 from segmentry.plans import campaign
 from segmentry.plans import carrier_profiles as cp
 from segmentry.plans import churn
 from segmentry.plans import churn_model
 from segmentry.plans import cleaning
+from segmentry.plans import devices
 from segmentry.plans import drilldown as dd
 from segmentry.plans import geo
 from segmentry.plans import network as net
@@ -107,6 +109,8 @@ JOBS: dict[str, Job] = {
     "activity_snapshot_cleaning": cleaning.activity_snapshot_cleaning,
     "gamer_quarter_profile": reports.gamer_quarter_profile,
     "churn_scores": churn_model.churn_scores,
+    "app_affinity": affinity.app_affinity,
+    "device_master": devices.device_master,
     "activity_month_scan": scans.activity_month_scan,
     "daily_range_scan": scans.daily_range_scan,
     "pooled_months_scan": scans.pooled_months_scan,

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from segmentry.functions.columns import array_of
+from segmentry.plans.defaults import SHARED_ID
 from segmentry.session import output_target
 from segmentry.sources.schemas import schema_of
 from segmentry.sources.tables import Tables
 from segmentry.sources.versions import publish, read_published
 
-# Advertising id of every device with ad tracking switched off.
-SHARED_ID = "00000000-0000-0000-0000-000000000000"
 CLEANED_KEYS = ("status", "period")
 STATUSES = ("accepted", "no_id", "shared_id", "repeat")
 
