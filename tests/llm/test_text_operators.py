@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from segmentry.llm import decontamination, license_scan, ngram_join, substring_dedup, toxicity
+from segmentry.llm.shared import checkpointed
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id long, text string, kind int, block long, name string"
@@ -191,3 +192,16 @@ def test_an_id_with_two_texts_is_judged_by_each(spark):
     rows = spark.createDataFrame([(1, passage(500, 90)), (1, passage(0, 100)), (2, near), (2, near)], "doc_id long, text string")
     found = {(r.doc_id, r.n_shingles): r.component_id for r in ngram_join.similar_documents(rows).collect()}
     assert found == {(1, 88): 1, (1, 98): 1, (2, 97): 1}
+
+
+def test_a_quoted_passage_does_not_pair_its_documents(spark, monkeypatch):
+    """Long documents that share one passage and nothing else are hardly ever compared."""
+    monkeypatch.setattr(ngram_join, "FREQUENT_SHARE", 2)  # stands for a passage too rare to be frequent
+    kept = []
+    monkeypatch.setattr(ngram_join, "checkpointed", lambda frame: kept.append(checkpointed(frame)) or kept[-1])
+    quoted = " ".join(f"quotedpassageword{k}" for k in range(100))
+    rows = [(d, f"{quoted} " + " ".join(f"w{d}x{k}" for k in range(1500))) for d in range(150)]
+    rows.append((150, rows[7][1] + " more"))
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: 7 if d == 150 else d for d in range(151)}
+    assert max(frame.count() for frame in kept if frame.columns == ["a", "b"]) < 10
