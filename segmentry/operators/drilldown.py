@@ -78,7 +78,9 @@ def category_app_stats(activity: DataFrame, lookup: DataFrame, match_columns: Se
     if with_usage:
         return (matched.groupBy("period", "ifa", name, "asn")
                 .agg(F.sum("brq_count").alias("brq_sum"), F.count("brq_count").alias("brq_n")))
-    return matched.select("period", "ifa", name, "asn").distinct()
+    # One row per device crosses the network, and the join to the members needs no other exchange.
+    per_device = matched.groupBy("period", "ifa").agg(F.collect_set(F.struct(name, "asn")).alias("found"))
+    return per_device.select("period", "ifa", F.inline("found"))
 
 
 def drill_apps(members: DataFrame, chosen: DataFrame, stats: DataFrame, keys: Sequence[str],
@@ -113,7 +115,8 @@ def category_drilldown(activity: DataFrame, lookup: DataFrame, members: DataFram
     Output: ``*keys, category, category_rank, asn, reach, [avg_requests], rank``.
     """
     sets = member_sets(members, keys)
-    values = app_values(activity, lookup.select("bundle", "app_l1_name"), ["app_l1_name"])
+    values = app_values(activity, lookup.select("bundle", "app_l1_name"), ["app_l1_name"],
+                        distinct=sets is None)
     chosen = chosen_categories(members, values, keys, "app_l1_name", skip, take, "category",
                                sets)
     stats = category_app_stats(activity, lookup, ["app_l1_name", "app_l2_name"], chosen,
@@ -134,9 +137,9 @@ def genre_drilldown(activity: DataFrame, lookup: DataFrame, members: DataFrame,
     """Top apps inside the genres of ``category`` ranked ``skip+1..skip+take``;
     apps match on genre only, whatever their top-level category.
     Output: ``*keys, genre, genre_rank, asn, reach, rank``."""
-    values = app_values(activity, lookup, ["app_l2_name"],
-                        where=F.col("app_l1_name") == category)
     sets = member_sets(members, keys)
+    values = app_values(activity, lookup, ["app_l2_name"],
+                        where=F.col("app_l1_name") == category, distinct=sets is None)
     chosen = chosen_categories(members, values, keys, "app_l2_name", skip, take, "genre", sets)
     stats = category_app_stats(activity, lookup.select("bundle", "app_l2_name"),
                                ["app_l2_name"], chosen, "genre", with_usage=False)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segmentry.functions.columns import present, recode_grade
+from segmentry.functions.columns import array_of, present, recode_grade
 from segmentry.operators.enrich import app_records
 from segmentry.operators.reach import rank_within, value_order
 
@@ -123,36 +123,43 @@ def profile_report(members: DataFrame, measures: Sequence[Measure],
     avg_requests, rank)``; ``grp`` and ``avg_requests`` are NULL here and
     used by drill-down parts added with ``report_part``.
 
-    All measures share one plan shape: their values are stacked with a
-    ``measure`` column and de-duplicated together in one partially
-    combined aggregate, joined to the members once (once more for the
-    measures that keep members without a value), counted in one aggregate
-    and ranked in one window whose per-measure limit is a column.
+    All measures share one plan shape: their values are stacked and folded
+    into one set per device, so that the device id crosses the network once
+    and not with every value. The sets are joined to the members where they
+    are, counted in one aggregate and ranked in one window whose per-measure
+    limit is a column.
     """
-    def stack(ms):
+    names = array_of([m.name for m in measures])
+
+    def stack(wanted):
         out = None
-        for m in ms:
-            part = m.values.select(*DEVICE_KEYS, F.lit(m.name).alias("measure"),
-                                   F.col("value").cast("string").alias("value"))
-            out = part if out is None else out.unionByName(part)
-        return out.distinct()
+        for at, m in enumerate(measures):
+            if m in wanted:
+                part = m.values.select(*DEVICE_KEYS, F.struct(
+                    F.lit(at).alias("at"), F.col("value").cast("string").alias("value")).alias("shown"))
+                out = part if out is None else out.unionByName(part)
+        return out.groupBy(*DEVICE_KEYS).agg(F.collect_set("shown").alias("shown"))
+
+    def count(shown, by):
+        return (shown.select(*by, F.inline("shown")).groupBy(*by, "at", "value").agg(F.count(F.lit(1)).alias("reach"))
+                .withColumn("measure", names[F.col("at")]))
 
     group_keys = [*keys, "measure", "value"]
     counts = []
-    inner = [m for m in measures if m.how == "inner" and not m.within_members]
-    left = [m for m in measures if m.how == "left" and not m.within_members]
+    joined = [m for m in measures if not m.within_members]
     inside = [m for m in measures if m.within_members]
-    if inner:
-        counts.append(profile(members, stack(inner), [*keys, "measure"], ["value"]))
-    if left:
-        tagged = members.select(*keys, "ifa", F.explode(F.array(*[F.lit(m.name) for m in left]))
-                                .alias("measure"))
-        counts.append(profile(tagged, stack(left), [*keys, "measure"], ["value"], how="left",
-                              on=(*DEVICE_KEYS, "measure")))
+    if joined:
+        shown = members.join(stack(joined), list(DEVICE_KEYS), "left")
+        found = F.coalesce("shown", F.array().cast(shown.schema["shown"].dataType))
+        missing = [F.when(~F.array_contains(found["at"], at),
+                          F.struct(F.lit(at).alias("at"), F.lit(None).cast("string").alias("value")))
+                   for at, m in enumerate(measures) if m in joined and m.how == "left"]
+        if missing:
+            found = F.concat(found, F.filter(F.array(*missing), lambda x: x.isNotNull()))
+        counts.append(count(shown.withColumn("shown", found), keys))
     if inside:
         seg = members.select(*keys).distinct()
-        counts.append(stack(inside).groupBy("period", "measure", "value")
-                      .agg(F.count(F.lit(1)).alias("reach")).join(seg, "period"))
+        counts.append(count(stack(inside), ["period"]).join(seg, "period"))
     out = counts[0].select(*group_keys, "reach")
     for c in counts[1:]:
         out = out.unionByName(c.select(*group_keys, "reach"))

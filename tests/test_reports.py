@@ -99,3 +99,12 @@ def test_population_lists_are_whole_and_show_apps_inside_categories(spark, sf001
 def test_age_bands_are_profiled_in_every_month(spark, sf001):
     months = reports.age_band_app_profile(spark, sf001).where("measure = 'tier_handsets'").select("period").distinct()
     assert sorted(r.period for r in months.collect()) == [f"2021{m:02d}" for m in range(6, 13)]
+
+
+def test_device_ids_cross_the_network_once_for_all_values(spark, sf0001):
+    """Values are folded per device; none is dealt out together with its device id."""
+    report = reports.working_adult_monthly_profile(spark, sf0001)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "ifa#" in line]
+    assert dealt
+    assert not [line for line in dealt if any(f"{name}#" in line for name in ("measure", "value", "asn", "app_l1_name"))]
