@@ -214,7 +214,7 @@ def gamer_monthly_profile(spark: SparkSession, root: str, category: str = GAMES,
     members = materialise(spark, gamers.select(F.lit("gamers").alias("segment"), "period",
                                                "ifa"), "gamer_segment_monthly")
     genres = (app_values(act, _lookup(t, "app_l1_name", "app_l2_name"), ["app_l2_name"],
-                         where=F.col("app_l1_name") == category)
+                         where=F.col("app_l1_name") == category, distinct=False)
               .withColumnRenamed("app_l2_name", "value"))
     measures = [_size(members), *_standard_measures(t, act, k),
                 Measure("genre", genres, k=k),

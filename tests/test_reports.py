@@ -1,5 +1,6 @@
 """Composite profiles agree with the single-measure reports they contain."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from segmentry.plans import carrier_profiles, churn, network, population, reports, segment_jobs
@@ -101,10 +102,11 @@ def test_age_bands_are_profiled_in_every_month(spark, sf001):
     assert sorted(r.period for r in months.collect()) == [f"2021{m:02d}" for m in range(6, 13)]
 
 
-def test_device_ids_cross_the_network_once_for_all_values(spark, sf0001):
+@pytest.mark.parametrize("profile", [reports.working_adult_monthly_profile, reports.gamer_monthly_profile])
+def test_device_ids_cross_the_network_once_for_all_values(spark, sf0001, profile):
     """Values are folded per device; none is dealt out together with its device id."""
-    report = reports.working_adult_monthly_profile(spark, sf0001)
+    report = profile(spark, sf0001)
     plan = report._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "ifa#" in line]
     assert dealt
-    assert not [line for line in dealt if any(f"{name}#" in line for name in ("measure", "value", "asn", "app_l1_name"))]
+    assert not [line for line in dealt if any(f"{name}#" in line for name in ("measure", "value", "asn", "app_l1_name", "app_l2_name"))]
