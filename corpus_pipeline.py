@@ -41,7 +41,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less benchmark passages; those that are mostly benchmark go."""
     found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    changed = decontamination.remove_passages(found.where(F.size("spans") > 0)).select(
+    # Dealt anew, so that no task keeps one Python worker for the search and another for the removal.
+    found = found.where(F.size("spans") > 0).repartition("doc_id", "text")
+    changed = decontamination.remove_passages(found).select(
         "doc_id", F.col("text").alias("rest"), F.lit(True).alias("hit")).dropDuplicates(["doc_id"])
     return (docs.join(changed, "doc_id", "left").where("hit IS NULL OR rest IS NOT NULL")
             .withColumn("text", F.coalesce("rest", "text"))

@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KNOWN_CUTTINGS = 600_000  # kept per Python worker before starting afresh
-TEXTS_AT_ONCE = 1000  # texts that share one look-up of their distinct cuttings
+TEXTS_AT_ONCE = 1000  # texts whose ids are handed on together
+TEXTS_PER_LOOKUP = 250  # texts that share one look-up of their distinct cuttings; it takes 30 times their memory
 
 # A byte-level vocabulary writes each byte as a visible character: printable
 # Latin-1 as it is, the others in order from U+0100.
@@ -114,7 +115,10 @@ def encoded_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int,
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(at, TEXTS_AT_ONCE)
-            yield part, *close_texts(*code.encode(part["text"]), end_id)
+            coded = [close_texts(*code.encode(part["text"].slice(k, TEXTS_PER_LOOKUP)), end_id)
+                     for k in range(0, part.num_rows, TEXTS_PER_LOOKUP)]
+            sizes = np.concatenate([np.diff(bounds) for _, bounds in coded])
+            yield part, np.concatenate([ids for ids, _ in coded]), np.concatenate([[0], np.cumsum(sizes)])
 
 
 def close_texts(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -136,6 +136,7 @@ def _pack_shards(path: str, end_id: int, length: int, shard_tokens: int):
         doc, start, size, sequence, offset = pieces.T
         # In order of document and start, pieces follow each other like the ids.
         ids = id_bytes(np.concatenate([x[1] for x in held]), np.concatenate([[0], np.cumsum(size)]))
+        held.clear()  # the ids are copied; the caller starts anew
         return pa.table({
             "doc_id": pa.array(docs, pa.int64()).take(pa.array(doc)), "start": start, "length": size,
             "doc_tokens": sizes[doc], "sequence_id": sequence + first, "offset": offset, "ids": ids,
@@ -150,7 +151,8 @@ def _pack_shards(path: str, end_id: int, length: int, shard_tokens: int):
             if total >= shard_tokens:
                 table, first = shard(held, first)
                 yield from table.to_batches(max_chunksize=10_000)
-                held, total = [], 0
+                del table
+                total = 0
         if held:
             yield from shard(held, first)[0].to_batches(max_chunksize=10_000)
     return run

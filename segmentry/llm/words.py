@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 1 << 20  # of words hashed together; running sums take 40 times the memory
+BYTES_AT_ONCE = 1 << 18  # of words hashed together; running sums take 40 times the memory
 
 _LOWER = bytes(range(ord("A"), ord("Z") + 1))
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64)

@@ -62,6 +62,15 @@ def test_benchmark_passages_are_cut(stage):
     assert kept[1].split() == [*words(7, 80).split(), *words(8, 80).split()]
 
 
+def test_no_task_needs_two_python_workers_to_cut_benchmark_passages(spark, scratch_dir):
+    """Each worker takes memory of its own, so a shuffle parts the search from the removal."""
+    spark.createDataFrame([(1, words(6, 20))], "item_id long, text string").write.parquet(
+        os.path.join(scratch_dir, "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, words(6, 20), "en", "web", 139)], COLUMNS)
+    plan = corpus_pipeline.cut_benchmarks(spark, docs, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert [part.count("MapInArrow") for part in plan.split("Exchange") if "MapInArrow" in part] == [1, 1]
+
+
 def test_all_that_is_left_is_packed(stage):
     rows = stage("packing", [(1, words(1, 900)), (2, ""), (3, None)])
     assert {r.doc_id for r in rows} == {1, 2, 3}
